@@ -188,15 +188,15 @@ def clean_events(df: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_summary(entity: str, input_rows: Column, output_rows: Column) -> list[Column]:
-    """Columns of one cleaning report row: counts, removed rows and quality score.
-
-    quality_score = output / input * 100, rounded half-to-even to one place.
-    """
+def cleaning_summary_columns() -> list[Column]:
+    """Columns of a cleaning report over ``entity``, ``input_rows`` and ``output_rows``:
+    removed rows and quality_score = output / input * 100, rounded half-to-even
+    to one place."""
+    i, o = F.col("input_rows"), F.col("output_rows")
     return [
-        F.lit(entity).alias("entity"),
-        input_rows.cast("bigint").alias("input_rows"),
-        output_rows.cast("bigint").alias("output_rows"),
-        (input_rows - output_rows).cast("bigint").alias("removed_rows"),
-        round_half_even(output_rows / input_rows * F.lit(100.0), 1).alias("quality_score"),
+        F.col("entity"),
+        i.cast("bigint").alias("input_rows"),
+        o.cast("bigint").alias("output_rows"),
+        (i - o).cast("bigint").alias("removed_rows"),
+        round_half_even(o / i * F.lit(100.0), 1).alias("quality_score"),
     ]
