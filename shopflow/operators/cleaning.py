@@ -144,18 +144,15 @@ def clean_products(df: DataFrame) -> DataFrame:
     return latest.select(*cols, *extra)
 
 
-def clean_orders(df: DataFrame) -> DataFrame:
-    """Latest version per order, valid amounts only, with calendar parts and flags.
+def order_is_valid() -> Column:
+    """An order version is valid when total_amount and quantity are present, not NaN and above zero."""
+    return is_positive("total_amount") & is_positive("quantity")
 
-    Rows whose total_amount or quantity is null, NaN or not above zero are
-    dropped after deduplication. order_date is parsed; its year, month, day,
-    hour and day of week (0 = Monday) are added, null when it does not parse.
-    unit_price is carried as it is.
-    """
-    latest = filter_positive(keep_latest(df, "order_id"), ["total_amount", "quantity"])
+
+def derive_orders(df: DataFrame) -> DataFrame:
+    """Row-wise part of order cleaning: parse order_date, add calendar parts and flags."""
     order_ts = parse_time(F.col("order_date"))
-    cols = [(order_ts if c == "order_date" else F.col(c)).alias(c) for c in df.columns]
-    staged = latest.select(*cols)
+    staged = df.select(*[(order_ts if c == "order_date" else F.col(c)).alias(c) for c in df.columns])
     ts = F.col("order_date")
     return staged.select(
         "*",
@@ -170,12 +167,21 @@ def clean_orders(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(df: DataFrame) -> DataFrame:
-    """Latest version per event with parsed time, calendar parts and flags; nothing filtered."""
-    latest = keep_latest(df, "event_id")
+def clean_orders(df: DataFrame) -> DataFrame:
+    """Latest version per order, valid amounts only, with calendar parts and flags.
+
+    Rows whose total_amount or quantity is null, NaN or not above zero are
+    dropped after deduplication. order_date is parsed; its year, month, day,
+    hour and day of week (0 = Monday) are added, null when it does not parse.
+    unit_price is carried as it is.
+    """
+    return derive_orders(keep_latest(df, "order_id").where(order_is_valid()))
+
+
+def derive_events(df: DataFrame) -> DataFrame:
+    """Row-wise part of event cleaning: parse the time, add calendar parts and flags."""
     event_ts = parse_time(F.col("event_timestamp"))
-    cols = [(event_ts if c == "event_timestamp" else F.col(c)).alias(c) for c in df.columns]
-    staged = latest.select(*cols)
+    staged = df.select(*[(event_ts if c == "event_timestamp" else F.col(c)).alias(c) for c in df.columns])
     ts = F.col("event_timestamp")
     return staged.select(
         "*",
@@ -188,6 +194,11 @@ def clean_events(df: DataFrame) -> DataFrame:
     )
 
 
+def clean_events(df: DataFrame) -> DataFrame:
+    """Latest version per event with parsed time, calendar parts and flags; nothing filtered."""
+    return derive_events(keep_latest(df, "event_id"))
+
+
 def cleaning_summary_columns() -> list[Column]:
     """Columns of a cleaning report over ``entity``, ``input_rows`` and ``output_rows``:
     removed rows and quality_score = output / input * 100, rounded half-to-even
