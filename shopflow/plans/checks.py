@@ -232,3 +232,182 @@ def arrival_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         day=31,
         columns=["event_id", "session_id", "event_type", "event_timestamp"],
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_S = gold.SILVER_CTES
+_G = gold.GOLD_CTES
+
+FUTURE_DATES_SQL = f"""
+WITH {_S}
+SELECT 'orders' AS table_name, 'order_date' AS column_name, count_if(order_date > TIMESTAMP '2026-01-01') AS violations
+FROM clean_orders
+UNION ALL SELECT 'customers', 'signup_date', count_if(signup_date > TIMESTAMP '2026-01-01') FROM clean_customers
+UNION ALL SELECT 'events', 'event_timestamp', count_if(event_timestamp > TIMESTAMP '2026-01-01') FROM clean_events
+"""
+FUTURE_DATES_SQL = f"SELECT *, violations = 0 AS passed FROM ({FUTURE_DATES_SQL})"
+
+PRICE_CONSISTENCY_SQL = f"""
+WITH {_S},
+c AS (SELECT (subtotal IS NOT NULL AND tax IS NOT NULL AND shipping_cost IS NOT NULL AND total_amount IS NOT NULL) AS checked,
+             CAST(round(total_amount * 100) AS BIGINT) <> CAST(round(subtotal * 100) AS BIGINT)
+               + CAST(round(tax * 100) AS BIGINT) + CAST(round(shipping_cost * 100) AS BIGINT) AS differs
+      FROM clean_orders)
+SELECT count_if(checked) AS checked, count_if(checked AND differs) AS violations,
+       count_if(checked AND differs) = 0 AS passed FROM c
+"""
+
+LOW_VOLUME_DAYS_SQL = f"""
+WITH {_S}
+SELECT CAST(order_date AS DATE) AS order_day, count(*) AS order_count FROM clean_orders
+WHERE order_date >= TIMESTAMP '2025-12-25 00:00:00' GROUP BY 1 HAVING count(*) < 100
+"""
+
+
+def _duck_orphans(child: str, child_name: str, key: str, parent: str, parent_name: str, nullable: bool) -> str:
+    null_rule = f"{child}.{key} IS NOT NULL AND " if nullable else ""
+    return (
+        f"SELECT '{child_name}' AS child, '{key}' AS column_name, '{parent_name}' AS parent, count(*) AS orphans "
+        f"FROM {child} WHERE {null_rule}NOT EXISTS (SELECT 1 FROM {parent} WHERE {parent}.{key} = {child}.{key})"
+    )
+
+
+ORPHAN_COUNTS_SQL = (
+    f"WITH {_S}, o AS ("
+    + " UNION ALL ".join(
+        [
+            _duck_orphans("clean_orders", "orders", "customer_id", "clean_customers", "customers", False),
+            _duck_orphans("clean_orders", "orders", "product_id", "clean_products", "products", False),
+            _duck_orphans("clean_events", "events", "customer_id", "clean_customers", "customers", True),
+            _duck_orphans("clean_events", "events", "product_id", "clean_products", "products", True),
+        ]
+    )
+    + ") SELECT *, orphans = 0 AS passed FROM o"
+)
+
+
+def _duck_rules(entity: str, table: str, rules: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{entity}' AS entity, '{name}' AS check_name, count_if(coalesce({pred}, false)) AS violations FROM {table}"
+        for name, pred in rules
+    )
+
+
+ENTITY_RULES_SQL = (
+    f"WITH {_S}, r AS ("
+    + " UNION ALL ".join(
+        [
+            _duck_rules(
+                "customers",
+                "clean_customers",
+                [
+                    ("id_format", "NOT regexp_full_match(customer_id, 'CUST-[0-9]{8}')"),
+                    ("email_format", "NOT regexp_full_match(email, '[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{2,}')"),
+                    ("segment_valid", "customer_segment NOT IN ('Premium', 'Regular', 'New')"),
+                ],
+            ),
+            _duck_rules(
+                "products",
+                "clean_products",
+                [
+                    ("id_format", "NOT regexp_full_match(product_id, 'PROD-[0-9]{6}')"),
+                    ("price_above_cost", "current_price < cost"),
+                    ("stock_nonnegative", "inventory_quantity < 0"),
+                    ("rating_range", "rating < 3 OR rating > 5"),
+                ],
+            ),
+            _duck_rules(
+                "orders",
+                "clean_orders",
+                [
+                    ("id_format", "NOT regexp_full_match(order_id, 'ORD-[0-9]{12}')"),
+                    ("quantity_positive", "quantity <= 0"),
+                    ("status_valid", "status NOT IN ('pending', 'confirmed', 'shipped', 'delivered', 'cancelled')"),
+                ],
+            ),
+            _duck_rules(
+                "events",
+                "clean_events",
+                [
+                    ("id_format", "NOT regexp_full_match(event_id, 'EVT-[0-9]{13}')"),
+                    (
+                        "event_type_valid",
+                        "event_type NOT IN ('page_view', 'product_view', 'add_to_cart', 'remove_from_cart', "
+                        "'checkout_start', 'purchase')",
+                    ),
+                    ("device_valid", "device_type NOT IN ('mobile', 'desktop', 'tablet')"),
+                ],
+            ),
+        ]
+    )
+    + ") SELECT *, violations = 0 AS passed FROM r"
+)
+
+RATE_EXPECTATIONS_SQL = f"""
+WITH {_S},
+r AS (
+  SELECT 'active_customers' AS check_name, 75.0 AS expected, avg(CASE WHEN is_active THEN 1.0 ELSE 0.0 END) * 100 AS observed
+  FROM clean_customers
+  UNION ALL SELECT 'anonymous_events', 20.0, avg(CASE WHEN customer_id IS NULL THEN 1.0 ELSE 0.0 END) * 100 FROM clean_events
+  UNION ALL SELECT 'events_without_product', 30.0, avg(CASE WHEN product_id IS NULL THEN 1.0 ELSE 0.0 END) * 100 FROM clean_events
+  UNION ALL SELECT 'events_without_referrer', 50.0, avg(CASE WHEN referrer_url IS NULL THEN 1.0 ELSE 0.0 END) * 100
+  FROM clean_events)
+SELECT check_name, expected, observed, coalesce(abs(observed - expected) <= 5, false) AS passed FROM r
+"""
+
+CHECK_DAILY_SALES_SQL = f"""
+WITH {_G},
+d AS (SELECT *, date_diff('day', lag(order_date) OVER (ORDER BY order_date), order_date) > 1 AS gap
+      FROM daily_sales_summary),
+c AS (SELECT 'revenue_present' AS check_name, count_if(total_revenue IS NULL) AS violations, 'error' AS severity FROM d
+      UNION ALL SELECT 'revenue_positive', count_if(total_revenue <= 0), 'error' FROM d
+      UNION ALL SELECT 'consecutive_dates', count_if(coalesce(gap, false)), 'warning' FROM d)
+SELECT *, violations = 0 AS passed FROM c
+"""
+
+CHECK_CUSTOMER_LTV_SQL = f"""
+WITH {_G},
+c AS (SELECT 'id_present' AS check_name, count_if(customer_id IS NULL) AS violations, 'error' AS severity
+      FROM customer_lifetime_value
+      UNION ALL SELECT 'value_positive', count_if(lifetime_value IS NULL OR lifetime_value <= 0), 'error'
+      FROM customer_lifetime_value)
+SELECT *, violations = 0 AS passed FROM c
+"""
+
+CHECK_PRODUCTS_SQL = f"""
+WITH {_G},
+c AS (SELECT 'id_present' AS check_name, count_if(product_id IS NULL) AS violations, 'error' AS severity
+      FROM product_performance
+      UNION ALL SELECT 'revenue_not_negative', count_if(total_revenue < 0), 'error' FROM product_performance)
+SELECT *, violations = 0 AS passed FROM c
+"""
+
+LATEST_BATCH_ORDERS_SQL = """
+SELECT * FROM order_records
+WHERE _batch_id = (SELECT _batch_id FROM order_records ORDER BY _ingestion_timestamp DESC, _batch_id DESC LIMIT 1)
+"""
+
+ARRIVAL_PARTITION_SCAN_SQL = """
+SELECT event_id, session_id, event_type, event_timestamp FROM clickstream WHERE year = 2025 AND month = 12 AND day = 31
+"""
+
+DUPLICATE_COUNTS_SQL = """
+SELECT 'customer_records' AS table_name, 'customer_id' AS column_name,
+       count(*) - count(DISTINCT customer_id) - max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS violations
+FROM customer_records
+UNION ALL SELECT 'customer_records', 'email',
+       count(*) - count(DISTINCT email) - max(CASE WHEN email IS NULL THEN 1 ELSE 0 END) FROM customer_records
+UNION ALL SELECT 'product_records', 'product_id',
+       count(*) - count(DISTINCT product_id) - max(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) FROM product_records
+UNION ALL SELECT 'order_records', 'order_id',
+       count(*) - count(DISTINCT order_id) - max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) FROM order_records
+UNION ALL SELECT 'clickstream', 'event_id',
+       count(*) - count(DISTINCT event_id) - max(CASE WHEN event_id IS NULL THEN 1 ELSE 0 END) FROM clickstream
+"""
+DUPLICATE_COUNTS_SQL = f"""
+SELECT table_name, column_name, CAST(violations AS BIGINT) AS violations,
+       CASE WHEN column_name = 'email' THEN 'warning' ELSE 'error' END AS severity,
+       violations = 0 OR column_name = 'email' AS passed
+FROM ({DUPLICATE_COUNTS_SQL})
+"""
