@@ -147,7 +147,7 @@ def category_performance(perf: DataFrame) -> DataFrame:
             F.count_distinct("product_id").alias("num_products"),
             money_sum("total_revenue").alias("category_revenue"),
             F.sum("units_sold").cast("bigint").alias("category_units_sold"),
-            round_half_away(F.avg("profit_margin")).alias("avg_profit_margin"),
+            round_half_away(money_sum("profit_margin") / F.count("profit_margin")).alias("avg_profit_margin"),
         )
         .orderBy(F.col("category_revenue").desc_nulls_last())
     )
@@ -193,14 +193,14 @@ def executive_summary(daily: DataFrame, as_of: _dt.datetime = AS_OF, days: int =
     last = d >= last_start
     prev = (d >= prev_start) & (d < last_start)
 
-    def money_if(cond: Column) -> Column:
-        return F.sum(F.when(cond, F.col("total_revenue").cast(MONEY_DECIMAL))).cast("double")
+    def money_if(cond: Column, col: str = "total_revenue") -> Column:
+        return F.sum(F.when(cond, F.col(col).cast(MONEY_DECIMAL))).cast("double")
 
     agg = daily.agg(
         money_if(last).alias("_last"),
         money_if(prev).alias("_prev"),
         F.sum(F.when(last, F.col("total_orders"))).cast("bigint").alias("orders_last_30_days"),
-        F.avg(F.when(last, F.col("avg_order_value"))).alias("_aov"),
+        (money_if(last & F.col("avg_order_value").isNotNull(), "avg_order_value") / F.count(F.when(last, F.col("avg_order_value")))).alias("_aov"),
         F.sum(F.when(last, F.col("unique_customers"))).cast("bigint").alias("unique_customers"),
     )
     growth = safe_ratio(F.col("_last") - F.col("_prev"), "_prev") * F.lit(100.0)

@@ -252,7 +252,7 @@ FROM product_performance ORDER BY total_revenue DESC NULLS LAST, product_id ASC
 CATEGORY_PERFORMANCE_SQL = f"""
 WITH {_G}
 SELECT category, count(DISTINCT product_id) AS num_products, {_money("total_revenue")} AS category_revenue,
-       CAST(sum(units_sold) AS BIGINT) AS category_units_sold, {_R2("avg(profit_margin)")} AS avg_profit_margin
+       CAST(sum(units_sold) AS BIGINT) AS category_units_sold, {_R2(_money("profit_margin") + " / count(profit_margin)")} AS avg_profit_margin
 FROM product_performance GROUP BY category
 """
 
@@ -277,7 +277,8 @@ a AS (SELECT
   CAST(sum(CASE WHEN order_date >= DATE '2025-11-02' AND order_date < DATE '2025-12-02'
                 THEN CAST(total_revenue AS DECIMAL(29,9)) END) AS DOUBLE) AS p,
   CAST(sum(CASE WHEN order_date >= DATE '2025-12-02' THEN total_orders END) AS BIGINT) AS o,
-  avg(CASE WHEN order_date >= DATE '2025-12-02' THEN avg_order_value END) AS v,
+  CAST(sum(CASE WHEN order_date >= DATE '2025-12-02' THEN CAST(avg_order_value AS DECIMAL(29,9)) END) AS DOUBLE)
+    / count(CASE WHEN order_date >= DATE '2025-12-02' THEN avg_order_value END) AS v,
   CAST(sum(CASE WHEN order_date >= DATE '2025-12-02' THEN unique_customers END) AS BIGINT) AS u
   FROM daily_sales_summary)
 SELECT {_R2("l")} AS revenue_last_30_days, {_R2("p")} AS revenue_previous_30_days,
