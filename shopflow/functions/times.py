@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 # The instant every report is computed "as of": 2026-01-01 00:00:00 UTC.
 AS_OF = _dt.datetime(2026, 1, 1, 0, 0, 0)
 
-_ISO = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$"
-)
-_US = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+# Accepted shapes, after the US form is rewritten to the ISO one.
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+_US = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
+_WHITESPACE = " \t\n\r\f\v"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -36,41 +35,51 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _trim_ws(col: Column) -> Column:
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+def _int(text: Column) -> Column:
+    return text.cast("int")
 
 
 def parse_time(col: Column | str) -> Column:
-    """Parse raw time text by the rule in the module docstring (TIMESTAMP_NTZ)."""
-    s = _trim_ws(_c(col).cast("string"))
-    iso = s.rlike(_ISO)
-    us = s.rlike(_US)
-
-    def part(iso_group: int | None, us_group: int | None) -> Column:
-        out = F.when(iso, F.regexp_extract(s, _ISO, iso_group)) if iso_group else None
-        if us_group:
-            us_val = F.regexp_extract(s, _US, us_group)
-            out = F.when(us, us_val) if out is None else out.when(us, us_val)
-        return out
-
-    year = part(1, 3).cast("int")
-    month = part(2, 1).cast("int")
-    day = part(3, 2).cast("int")
-    hour = F.coalesce(F.nullif(part(4, 4), F.lit("")).cast("int"), F.lit(0))
-    minute = F.coalesce(F.nullif(part(5, 5), F.lit("")).cast("int"), F.lit(0))
-    whole_sec = F.coalesce(F.nullif(part(6, 6), F.lit("")), F.lit("0"))
-    frac = F.when(iso, F.substring(F.regexp_extract(s, _ISO, 7), 1, 6)).otherwise(F.lit(""))
-    seconds = F.concat(whole_sec, F.lit("."), F.rpad(frac, 6, "0")).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
-
-    zone = F.when(iso, F.regexp_extract(s, _ISO, 8)).otherwise(F.lit(""))
+    """Parse raw time text by the rule in the module docstring (TIMESTAMP_NTZ).
+
+    Two regular expressions run per value (one rewrite, one match); the parts
+    are then cut at fixed positions, so the parse stays cheap at scale.
+    """
+    trimmed = F.trim(_c(col).cast("string"), F.lit(_WHITESPACE))
+    s = F.regexp_replace(trimmed, _US, "$3-$1-$2 $4")
+    valid = s.rlike(_ISO)
+    n = F.length(s)
+    rest = F.substring(s, 20, 64)  # fraction and zone after "YYYY-MM-DD HH:MM:SS"
+    rest_len = F.length(rest)
+    zone_len = (
+        F.when(rest.endswith("Z"), F.lit(1))
+        .when((rest_len >= 6) & F.substring(rest, -6, 1).isin("+", "-"), F.lit(6))
+        .otherwise(F.lit(0))
+    )
+    zone = F.substring(rest, -6, 6)
+    frac = F.substring(rest, 2, 6)  # digits after the '.', first six (micro-seconds)
+    frac_digits = F.when(rest.startswith("."), F.substring(frac, 1, F.least(rest_len - zone_len - 1, F.lit(6))))
+    has_time = n > 10
+    seconds = F.concat(
+        F.when(has_time, F.substring(s, 18, 2)).otherwise(F.lit("00")),
+        F.lit("."),
+        F.rpad(F.coalesce(frac_digits, F.lit("")), 6, "0"),
+    ).cast("decimal(8,6)")
+    local = F.try_make_timestamp_ntz(
+        _int(F.substring(s, 1, 4)),
+        _int(F.substring(s, 6, 2)),
+        _int(F.substring(s, 9, 2)),
+        F.when(has_time, _int(F.substring(s, 12, 2))).otherwise(F.lit(0)),
+        F.when(has_time, _int(F.substring(s, 15, 2))).otherwise(F.lit(0)),
+        seconds,
+    )
     offset_minutes = F.when(
-        F.length(zone) == 6,
-        (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
+        zone_len == 6,
+        (_int(F.substring(zone, 2, 2)) * 60 + _int(F.substring(zone, 5, 2)))
         * F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)),
     ).otherwise(F.lit(0))
     parsed = F.timestamp_add("MINUTE", -offset_minutes, local)
-    return F.when(iso | us, parsed)
+    return F.when(valid & (_int(F.substring(s, 1, 4)) >= 1), parsed)
 
 
 def as_of_timestamp(as_of: _dt.datetime = AS_OF) -> Column:

@@ -55,17 +55,20 @@ def stage_number(col: Column) -> Column:
 
 
 def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join on ``key`` that sets rows with a null key aside instead of shuffling them.
+    """Left join on ``key`` that spreads rows with a null key instead of piling them up.
 
     Null keys never match, yet a hash join would send all of them to one
-    reducer; here they bypass the join and get null right-side columns.
+    reducer. Here each null key is replaced, for the join only, by a distinct
+    value no real key can take (it starts with a NUL character), so those rows
+    hash across all reducers and get null right-side columns, in one pass.
     """
-    right_cols = [c for c in right.columns if c != key]
-    matched = left.where(F.col(key).isNotNull()).join(right.where(F.col(key).isNotNull()), key, "left")
-    unmatched = left.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
+    join_key = "_join_key"
+    spread = F.coalesce(
+        F.col(key), F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string"))
     )
-    return matched.select(*left.columns, *right_cols).unionByName(unmatched)
+    lhs = left.withColumn(join_key, spread)
+    rhs = right.where(F.col(key).isNotNull()).withColumnRenamed(key, join_key)
+    return lhs.join(rhs, join_key, "left").drop(join_key)
 
 
 def daily_sales_summary(orders: DataFrame) -> DataFrame:
@@ -227,16 +230,6 @@ def daily_sales_by_dimension(
 QUINTILE_CUTS = [0.2, 0.4, 0.6, 0.8]
 
 
-def _cut_row(quantiles: DataFrame, prefix: str) -> DataFrame:
-    """Pivot four (p, q) rows into one row of cut points ``<prefix>1..4``."""
-    return quantiles.agg(
-        *[
-            F.max(F.when(F.abs(F.col("p") - F.lit(p)) < 1e-9, F.col("q"))).alias(f"{prefix}{i}")
-            for i, p in enumerate(QUINTILE_CUTS, start=1)
-        ]
-    )
-
-
 def _score(value: Column, cuts: list[Column], higher_is_better: bool) -> Column:
     """1 + number of cut points strictly below (or above) the value; null for null."""
     total = F.lit(1)
@@ -266,16 +259,36 @@ def rfm_segments(ltv: DataFrame, approximate: bool = False, accuracy: int = 1000
         measures["f"].cast("bigint").alias("frequency"),
         measures["m"].cast("double").alias("monetary"),
     )
-    cut_rows = []
-    for prefix, name in (("r", "recency"), ("f", "frequency"), ("m", "monetary")):
-        if approximate:
-            row = base.agg(
-                F.percentile_approx(F.col(name).cast("double"), QUINTILE_CUTS, accuracy).alias("_q")
-            ).select(*[F.col("_q")[i].alias(f"{prefix}{i + 1}") for i in range(4)])
-        else:
-            row = _cut_row(exact_quantiles(base, name, QUINTILE_CUTS), prefix)
-        cut_rows.append(row)
-    cuts = cut_rows[0].crossJoin(cut_rows[1]).crossJoin(cut_rows[2])
+    names = {"r": "recency", "f": "frequency", "m": "monetary"}
+    if approximate:
+        cuts = base.agg(
+            *[
+                F.percentile_approx(F.col(name).cast("double"), QUINTILE_CUTS, accuracy).alias(prefix)
+                for prefix, name in names.items()
+            ]
+        ).select(*[F.col(prefix)[i].alias(f"{prefix}{i + 1}") for prefix in names for i in range(4)])
+    else:
+        # All three measures in one distributed pass, keyed by measure name.
+        long = base.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(prefix).alias("measure"), F.col(name).cast("double").alias("v"))
+                        for prefix, name in names.items()
+                    ]
+                )
+            ).alias("_m")
+        ).select("_m.measure", "_m.v")
+        quantiles = exact_quantiles(long, "v", QUINTILE_CUTS, group="measure")
+        cuts = quantiles.agg(
+            *[
+                F.max(F.when((F.col("measure") == prefix) & (F.abs(F.col("p") - F.lit(p)) < 1e-9), F.col("q"))).alias(
+                    f"{prefix}{i}"
+                )
+                for prefix in names
+                for i, p in enumerate(QUINTILE_CUTS, start=1)
+            ]
+        )
     # One row of twelve cut points, broadcast to every customer.
     scored = base.crossJoin(F.broadcast(cuts))
 

@@ -22,26 +22,30 @@ def _num_ranges(df: DataFrame, ranges: int | None) -> int:
 
 
 def value_positions(
-    df: DataFrame, value: str, descending: bool = False, ranges: int | None = None
+    df: DataFrame,
+    value: str,
+    descending: bool = False,
+    ranges: int | None = None,
+    group: str | None = None,
 ) -> DataFrame:
-    """One row per distinct non-null ``value``: ``cnt`` rows holding it and ``before``,
-    the number of non-null rows that sort strictly ahead of it.
+    """One row per distinct non-null ``value`` (per ``group`` when given): ``cnt`` rows
+    holding it and ``before``, the number of non-null rows of its group that
+    sort strictly ahead of it.
 
-    Output columns: ``value``, ``cnt``, ``before``.
+    Output columns: ``group`` (when given), ``value``, ``cnt``, ``before``.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("value")).agg(
+    keys = [group] if group else []
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("value")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
     order = F.col("value").desc() if descending else F.col("value").asc()
-    ranged = counts.repartitionByRange(_num_ranges(df, ranges), order).withColumn(
+    ranged = counts.repartitionByRange(_num_ranges(df, ranges), *[F.col(k) for k in keys], order).withColumn(
         "_range", F.spark_partition_id()
     )
-    in_range = Window.partitionBy("_range").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    in_range = Window.partitionBy("_range", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_before", F.coalesce(F.sum("cnt").over(in_range), F.lit(0)))
-    # One row per range, ordered by the range boundaries the partitioner chose.
-    range_totals = ranged.groupBy("_range").agg(
+    # One row per (range, group): bounded by the number of ranges times groups.
+    range_totals = ranged.groupBy("_range", *keys).agg(
         F.sum("cnt").alias("_range_cnt"),
         (F.max("value") if descending else F.min("value")).alias("_range_first"),
     )
@@ -50,12 +54,13 @@ def value_positions(
         "_offset",
         F.coalesce(
             F.sum("_range_cnt").over(
-                Window.orderBy(first_order).rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(*keys).orderBy(first_order).rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
-    ).select("_range", "_offset")
-    return local.join(F.broadcast(offsets), "_range").select(
+    ).select("_range", *keys, "_offset")
+    return local.join(F.broadcast(offsets), ["_range", *keys]).select(
+        *keys,
         "value",
         "cnt",
         (F.col("_offset") + F.col("_local_before")).cast("bigint").alias("before"),
@@ -78,19 +83,27 @@ def with_average_rank(
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, probabilities: list[float], ranges: int | None = None
+    df: DataFrame,
+    value: str,
+    probabilities: list[float],
+    ranges: int | None = None,
+    group: str | None = None,
 ) -> DataFrame:
-    """Exact quantiles of the non-null ``value`` with linear interpolation between
-    the closest ranks (numpy's default). One row per probability: ``p``, ``q``.
+    """Exact quantiles of the non-null ``value`` (per ``group`` when given) with linear
+    interpolation between the closest ranks (numpy's default).
 
-    Over no values the result is empty.
+    One row per (group,) probability: ``p``, ``q``. A group without values
+    has no rows. Only the per-group target ranks (groups times
+    probabilities rows) are broadcast.
     """
-    n = df.where(F.col(value).isNotNull()).agg(F.count(F.lit(1)).alias("n"))
-    pos = value_positions(df, value, descending=False, ranges=ranges)
+    keys = [group] if group else []
+    n = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    pos = value_positions(df, value, descending=False, ranges=ranges, group=group)
     spark = df.sparkSession
     probs = spark.createDataFrame([(float(p),) for p in probabilities], "p double")
     targets = (
-        probs.crossJoin(n.where("n > 0"))
+        n.where("n > 0")
+        .crossJoin(probs)
         .withColumn("_h", F.col("p") * (F.col("n") - F.lit(1)))
         .withColumn("_lo", F.floor("_h").cast("bigint"))
         .withColumn("_hi", F.least(F.col("_lo") + F.lit(1), F.col("n") - F.lit(1)))
@@ -99,13 +112,16 @@ def exact_quantiles(
 
     def value_at(rank_col: str, alias: str) -> DataFrame:
         # The distinct value whose run of sorted positions covers the rank.
+        t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "p", rank_col)
         cond = (F.col(rank_col) >= F.col("before")) & (F.col(rank_col) < F.col("before") + F.col("cnt"))
-        return pos.join(F.broadcast(targets), cond).select("p", F.col("value").cast("double").alias(alias))
+        for k in keys:
+            cond = cond & (F.col(k) == F.col(f"_t_{k}"))
+        return pos.join(F.broadcast(t), cond).select(*keys, "p", F.col("value").cast("double").alias(alias))
 
     lo = value_at("_lo", "_v_lo")
     hi = value_at("_hi", "_v_hi")
     return (
-        targets.join(lo, "p")
-        .join(hi, "p")
-        .select("p", (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias("q"))
+        targets.join(lo, [*keys, "p"])
+        .join(hi, [*keys, "p"])
+        .select(*keys, "p", (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias("q"))
     )
