@@ -64,7 +64,7 @@ def bulk_load(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     frames = []
     for entity, table in RECORD_TABLES.items():
         path = layers.bronze_path(root, entity)
-        layers.write_partitioned(read_table(spark, data_dir, table), path, ["year", "month", "day"])
+        layers.write_partitioned(read_table(spark, data_dir, table), path, ["year", "month", "day"], spread=True)
         frames.append(
             read_layer(spark, path, merge_schema=False)
             .groupBy("year", "month", "day")

@@ -45,9 +45,50 @@ def _partitioned_writer(df: DataFrame, partitions: Sequence[str], mode: str):
     )
 
 
-def write_partitioned(df: DataFrame, path: str, partitions: Sequence[str], mode: str = "overwrite") -> None:
+# Target rows per written file when many output partitions are written at once.
+ROWS_PER_FILE = 2_000_000
+
+
+def spread_over_partitions(
+    df: DataFrame, partitions: Sequence[str], rows_per_file: int = ROWS_PER_FILE, salt_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Hash-distribute rows so many output partitions are written in parallel, with
+    big partitions split into files of about ``rows_per_file`` rows.
+
+    A first, cheap aggregate counts rows per output partition (one row per
+    partition value, e.g. per arrival day, so it is safe to broadcast) and
+    derives how many files each needs; rows are then hashed on the partition
+    columns plus a deterministic salt below that count. The salt hashes
+    ``salt_columns`` (or every column), so a retried task routes each row the
+    same way.
+    """
+    sizes = df.groupBy(*partitions).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(float(rows_per_file)))).cast("int").alias("_files")
+    )
+    cond = None
+    for p in partitions:
+        term = df[p].eqNullSafe(sizes[p])
+        cond = term if cond is None else cond & term
+    joined = df.join(F.broadcast(sizes), cond, "left").select(df["*"], sizes["_files"])
+    salt_on = [F.col(c) for c in (salt_columns or df.columns)]
+    salt = F.pmod(F.xxhash64(*salt_on), F.col("_files").cast("long"))
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return joined.repartition(parallelism, *[F.col(p) for p in partitions], salt).drop("_files")
+
+
+def write_partitioned(
+    df: DataFrame, path: str, partitions: Sequence[str], mode: str = "overwrite", spread: bool = False
+) -> None:
     """Write Snappy Parquet partitioned by ``partitions``; overwrite replaces only the
-    partitions present in ``df``."""
+    partitions present in ``df``.
+
+    With ``spread``, rows are first distributed by ``spread_over_partitions``,
+    so a table with many output partitions (one per arrival day, say) is
+    written by all tasks at once instead of one task writing every folder.
+    """
+    if spread:
+        lineage = [c for c in ("_batch_id", "_record_index") if c in df.columns]
+        df = spread_over_partitions(df, partitions, salt_columns=lineage)
     _partitioned_writer(df, partitions, mode).parquet(path)
 
 
@@ -56,7 +97,7 @@ def write_bronze(df: DataFrame, root: str, entity: str) -> None:
 
     ``df`` must already carry integer ``year``, ``month`` and ``day`` columns.
     """
-    write_partitioned(df, bronze_path(root, entity), ["year", "month", "day"], mode="append")
+    write_partitioned(df, bronze_path(root, entity), ["year", "month", "day"], mode="append", spread=True)
 
 
 def with_run_partitions(df: DataFrame, run_date: _dt.date, granularity: Sequence[str] = ("year", "month", "day")) -> DataFrame:
