@@ -127,7 +127,9 @@ def customer_lifetime_value(orders: DataFrame, as_of: _dt.datetime = AS_OF) -> D
     )
 
 
-def product_performance(orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
+def product_performance(
+    orders: DataFrame, products: DataFrame | None = None, materialize: bool = True
+) -> DataFrame:
     """Per ordered product: orders, units, revenue, catalog attributes, profit, margin, rank.
 
     Orders are aggregated before the catalog join, so the join sees one row
@@ -167,7 +169,9 @@ def product_performance(orders: DataFrame, products: DataFrame | None = None) ->
         round_half_even(safe_ratio(price - cost, price) * F.lit(100.0)).alias("profit_margin"),
         round_half_even(safe_ratio("total_revenue", "times_ordered")).alias("avg_revenue_per_order"),
     )
-    return with_average_rank(shaped, "total_revenue", "revenue_rank", descending=True)
+    # The mart has one row per product; it is materialised once before ranking
+    # so the orders aggregation is not recomputed for each side of the rank join.
+    return with_average_rank(shaped, "total_revenue", "revenue_rank", descending=True, materialize=materialize)
 
 
 def conversion_funnel(events: DataFrame) -> DataFrame:

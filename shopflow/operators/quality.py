@@ -113,17 +113,18 @@ def validate_dataset(
 def orphan_counts(child: DataFrame, parent: DataFrame, key: str, nullable: bool = False) -> DataFrame:
     """One row: child rows whose ``key`` matches no parent row.
 
-    Null keys are orphans unless ``nullable``; either way they are counted
-    apart and never shuffled into the anti-join.
+    Null keys are orphans unless ``nullable``. One pass: a left join against
+    the parent keys (null child keys are spread, never shuffled to one task),
+    then a conditional count of the unmatched rows.
     """
-    keys = child.select(key)
-    null_rows = keys.where(F.col(key).isNull()).agg(F.count(F.lit(1)).alias("n"))
-    parents = parent.where(F.col(key).isNotNull()).select(key)
-    dangling = keys.where(F.col(key).isNotNull()).join(parents, key, "left_anti").agg(F.count(F.lit(1)).alias("n"))
-    total = dangling.select("n") if nullable else dangling.crossJoin(null_rows.withColumnRenamed("n", "m")).select(
-        (F.col("n") + F.col("m")).alias("n")
-    )
-    return total.select(F.col("n").cast("bigint").alias("orphans"))
+    from shopflow.operators.marts import left_join_nullable
+
+    parents = parent.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_matched", F.lit(True))
+    flagged = left_join_nullable(child.select(key), parents, key)
+    orphan = F.col("_matched").isNull()
+    if nullable:
+        orphan = orphan & F.col(key).isNotNull()
+    return flagged.agg(F.count_if(orphan).cast("bigint").alias("orphans"))
 
 
 def future_dates(df: DataFrame, table_name: str, column: str, as_of: _dt.datetime = AS_OF) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import checkpoint_root
+
 _RANGES_CONF = "spark.sql.shuffle.partitions"
 
 
@@ -68,13 +70,23 @@ def value_positions(
 
 
 def with_average_rank(
-    df: DataFrame, value: str, out: str, descending: bool = True, ranges: int | None = None
+    df: DataFrame,
+    value: str,
+    out: str,
+    descending: bool = True,
+    ranges: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``out``: the 1-based rank of ``value``, ties sharing the mean of their positions.
 
     Values 30, 20, 20, 10 ranked descending give 1.0, 2.5, 2.5, 4.0. A null
-    value gets a null rank.
+    value gets a null rank. The input is read twice (positions, then the join
+    back); with ``materialize`` it is first checkpointed to the session's
+    checkpoint folder, so an expensive upstream plan runs once.
     """
+    if materialize:
+        checkpoint_root(df.sparkSession)  # make sure the session names a checkpoint folder
+        df = df.checkpoint(eager=True)
     pos = value_positions(df, value, descending=descending, ranges=ranges).select(
         F.col("value").alias("_rank_value"),
         (F.col("before") + (F.col("cnt") + F.lit(1)) / F.lit(2.0)).alias(out),

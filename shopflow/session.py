@@ -21,11 +21,17 @@ _CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, choosing a local one only when unset."""
     root = spark.conf.get(_CONF, None)
-    if not root:
+    sc_root = None
+    try:
+        sc_root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # a Spark Connect session has no SparkContext
+        sc_root = None
+    if root and not sc_root:
         try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # a Spark Connect session has no SparkContext
-            root = None
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
+    root = root or sc_root
     if not root:
         root = tempfile.mkdtemp(prefix="shopflow-checkpoints-")
         _LOG.warning("%s is unset; using local folder %s (set shared storage on a cluster)", _CONF, root)
