@@ -2,7 +2,7 @@
 
 Every check over a large table is one pass: a single ``agg`` of conditional
 counts, then ``unpivot`` (or ``stack``) into one row per check. Nothing is
-collected to the driver; a failing gate raises only after its rows exist.
+collected to the driver; a failing gate raises only after its rows exist (the gate collects its few rows).
 """
 
 from __future__ import annotations

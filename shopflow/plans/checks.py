@@ -234,7 +234,7 @@ def arrival_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Equivalent SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 _S = gold.SILVER_CTES
 _G = gold.GOLD_CTES

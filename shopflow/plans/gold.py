@@ -56,7 +56,7 @@ def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Equivalent SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 
 def duck_money(col: str) -> str:

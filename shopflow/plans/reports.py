@@ -180,7 +180,7 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return er.top_products_by_revenue(silver.clean_orders(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Equivalent SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 _G = gold.GOLD_CTES
 _S = gold.SILVER_CTES

@@ -32,7 +32,7 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_events(read_records(spark, data_dir, "event"))
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the raw tables,
+# Equivalent SQL (DuckDB dialect) stating the same results over the raw tables,
 # used by the tests as an independent statement of each query.
 
 _ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$"

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same raw tables."""
+"""Each query against its equivalent SQL, run by DuckDB over the same raw tables."""
 
 from __future__ import annotations
 
@@ -101,7 +101,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_equivalent_sql(spark, folder, name):
     query, sql = CASES[name]
     df = query(spark, folder)
     result = _duck(folder).execute(sql)
