@@ -23,7 +23,7 @@ from shopflow.operators import mart_reports as mr
 from shopflow.plans import checks
 from shopflow.session import new_workspace
 from shopflow.sources import layers
-from shopflow.sources.tables import ENTITY_FOLDERS, RECORD_TABLES, read_layer, read_table
+from shopflow.sources.tables import ENTITY_FOLDERS, RECORD_TABLES, path_exists, read_layer, read_table
 
 _LOG = logging.getLogger(__name__)
 
@@ -42,13 +42,6 @@ def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # ---------------------------------------------------------------------------
 # Bronze
 
@@ -131,13 +124,13 @@ def build_gold(spark: SparkSession, root: str, run_date: _dt.date = RUN_DATE, as
     The daily summary is partitioned by order year and month, the other marts
     by run year and month. Returns (table_name, rows).
     """
-    if not _path_exists(spark, layers.silver_path(root, "order")):
+    if not path_exists(spark, layers.silver_path(root, "order")):
         raise FileNotFoundError(f"silver orders are missing under {root}")
     orders = layers.read_silver(spark, root, "order")
     products = (
-        layers.read_silver(spark, root, "product") if _path_exists(spark, layers.silver_path(root, "product")) else None
+        layers.read_silver(spark, root, "product") if path_exists(spark, layers.silver_path(root, "product")) else None
     )
-    events = layers.read_silver(spark, root, "event") if _path_exists(spark, layers.silver_path(root, "event")) else None
+    events = layers.read_silver(spark, root, "event") if path_exists(spark, layers.silver_path(root, "event")) else None
 
     marts_to_write: list[tuple[str, DataFrame, list[str]]] = []
     daily = marts.daily_sales_summary(orders)
@@ -194,12 +187,12 @@ def register(spark: SparkSession, root: str) -> DataFrame:
     (table_name, rows) from a SQL count over each registered name."""
     names = []
     for view, entity in SILVER_VIEWS.items():
-        if _path_exists(spark, layers.silver_path(root, entity)):
+        if path_exists(spark, layers.silver_path(root, entity)):
             layers.read_silver(spark, root, entity).createOrReplaceTempView(view)
             names.append(view)
     for table in layers.GOLD_TABLES:
         path = layers.gold_path(root, table)
-        if not _path_exists(spark, path):
+        if not path_exists(spark, path):
             continue
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
@@ -260,7 +253,7 @@ def inventory(spark: SparkSession, root: str) -> DataFrame:
     folders += [("gold", t, layers.gold_path(root, t)) for t in layers.GOLD_TABLES]
     frames = []
     for layer, name, path in folders:
-        if not _path_exists(spark, path):
+        if not path_exists(spark, path):
             continue
         per_file = (
             spark.read.parquet(path)

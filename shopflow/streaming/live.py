@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shopflow.functions import money_sum, parse_time
 from shopflow.operators import cleaning
 from shopflow.sources import layers
+from shopflow.sources.tables import path_exists
 from shopflow.streaming.sources import stream_table
 
 EPOCH = "_epoch"
@@ -90,12 +91,6 @@ def _earliest(versions: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def write_first_versions(
     batch: DataFrame, epoch_id: int, root: str, lateness: _dt.timedelta = _dt.timedelta(days=3)
 ) -> None:
@@ -104,7 +99,7 @@ def write_first_versions(
     valid = _valid_orders(batch)
     firsts = _earliest(valid)
     marks = f"{root}/event_time_marks"
-    if _exists(spark, marks):
+    if path_exists(spark, marks):
         earlier = spark.read.parquet(marks).where(F.col(EPOCH) < epoch_id).agg(F.max("max_order_ts").alias("m"))
         cut = earlier.select((F.col("m") - F.make_dt_interval(F.lit(lateness.days))).alias("cut"))
         firsts = firsts.crossJoin(F.broadcast(cut)).where(F.col("cut").isNull() | (F.col("order_ts") >= F.col("cut"))).drop("cut")
