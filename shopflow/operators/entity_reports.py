@@ -299,27 +299,31 @@ def best_and_worst_products(
     return top.select(*cols).unionByName(bottom.select(*cols))
 
 
-def session_analysis(events: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Sessions of the day before ``as_of``: count, events per session, minutes, conversions.
+def _sessions(events: DataFrame, *keys: str) -> DataFrame:
+    """One row per session within ``keys``: events, seconds from first to last event,
+    and whether it has a purchase. A null session id is one session per key.
 
-    Events group by session (a null session id is one group); then one global
-    aggregate gives a single row, with total_sessions 0 on a day without events.
+    Every aggregate here is partial, so a hot session (the null id) is combined
+    in each map task before the shuffle.
     """
-    day = events.where(F.col("event_date") == as_of_date(as_of, 1))
-    sessions = day.groupBy("session_id").agg(
+    return events.groupBy(*keys, "session_id").agg(
         F.count(F.lit(1)).alias("event_count"),
         (F.timestamp_diff("MICROSECOND", F.min("event_timestamp"), F.max("event_timestamp")) / F.lit(1e6)).alias(
             "duration_s"
         ),
         F.max((F.col("event_type") == "purchase").cast("int")).alias("converted"),
     )
-    agg = sessions.agg(
+
+
+def _session_statistics(sessions: DataFrame, *keys: str) -> DataFrame:
+    agg = sessions.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.avg("event_count").alias("avg_events_per_session"),
         (F.avg("duration_s") / F.lit(60.0)).alias("avg_session_minutes"),
         F.sum(F.coalesce(F.col("converted"), F.lit(0))).cast("bigint").alias("conversions"),
     )
     return agg.select(
+        *keys,
         "total_sessions",
         "avg_events_per_session",
         "avg_session_minutes",
@@ -328,6 +332,26 @@ def session_analysis(events: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFram
     )
 
 
+def session_analysis(events: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Sessions of the day before ``as_of``: count, events per session, minutes, conversions.
+
+    Events group by session (a null session id is one group); then one global
+    aggregate gives a single row, with total_sessions 0 on a day without events.
+    """
+    day = events.where(F.col("event_date") == as_of_date(as_of, 1))
+    return _session_statistics(_sessions(day))
+
+
+def session_statistics_daily(events: DataFrame) -> DataFrame:
+    """The session statistics of ``session_analysis`` for every event date in the history.
+
+    A session is split at midnight, exactly as the one-day report sees it, so
+    the row of any date equals that report run as of the next day. Events whose
+    time could not be parsed form the row with a null date.
+    """
+    return _session_statistics(_sessions(events, "event_date"), "event_date")
+
+
 def revenue_overview(orders: DataFrame) -> DataFrame:
     """One row: total revenue, order count and mean order value."""
     agg = orders.agg(money_sum("total_amount").alias("total_revenue"), F.count(F.lit(1)).alias("order_count"))
@@ -377,6 +401,7 @@ __all__ = [
     "revenue_by_payment_method",
     "revenue_overview",
     "session_analysis",
+    "session_statistics_daily",
     "session_funnel",
     "top_products_by_revenue",
     "traffic_sources",

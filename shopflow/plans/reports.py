@@ -161,6 +161,11 @@ def session_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return er.session_analysis(silver.clean_events(spark, data_dir))
 
 
+def session_statistics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session statistics per event date over the whole clickstream history."""
+    return er.session_statistics_daily(silver.clean_events(spark, data_dir))
+
+
 def revenue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, order count and mean order value."""
     return er.revenue_overview(silver.clean_orders(spark, data_dir))
@@ -441,6 +446,18 @@ SELECT count(*) AS total_sessions, avg(event_count) AS avg_events_per_session, a
 FROM s
 """
 
+SESSION_STATISTICS_DAILY_SQL = f"""
+WITH {_S},
+s AS (SELECT event_date, session_id, count(*) AS event_count,
+             date_diff('microsecond', min(event_timestamp), max(event_timestamp)) / 1e6 AS duration_s,
+             max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS converted
+      FROM clean_events GROUP BY event_date, session_id)
+SELECT event_date, count(*) AS total_sessions, avg(event_count) AS avg_events_per_session,
+       avg(duration_s) / 60 AS avg_session_minutes, CAST(sum(converted) AS BIGINT) AS conversions,
+       {_R2("CAST(sum(converted) AS DOUBLE) * 100 / nullif(count(*), 0)")} AS conversion_rate
+FROM s GROUP BY event_date
+"""
+
 REVENUE_OVERVIEW_SQL = f"""
 WITH {_S}
 SELECT {_money("total_amount")} AS total_revenue, count(*) AS order_count,

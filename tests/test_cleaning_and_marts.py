@@ -178,3 +178,39 @@ def test_price_consistency_in_cents(spark):
     )
     row = price_consistency(df).first()
     assert (row["checked"], row["violations"], row["passed"]) == (2, 1, False)
+
+
+def _events(spark, rows):
+    schema = "session_id string, event_type string, event_timestamp timestamp, event_date date"
+    data = [(s, t, ts, ts.date() if ts else None) for s, t, ts in rows]
+    return spark.createDataFrame(data, schema)
+
+
+def test_daily_session_statistics_split_at_midnight(spark):
+    t = dt.datetime
+    rows = [
+        # S1 crosses midnight: one session on each date.
+        ("S1", "page_view", t(2025, 12, 30, 23, 50)),
+        ("S1", "add_to_cart", t(2025, 12, 30, 23, 56)),
+        ("S1", "purchase", t(2025, 12, 31, 0, 10)),
+        ("S2", "page_view", t(2025, 12, 31, 9, 0)),
+        ("S2", "page_view", t(2025, 12, 31, 9, 0)),  # exact repeat
+        (None, "purchase", t(2025, 12, 31, 10, 0)),
+        (None, None, t(2025, 12, 31, 12, 0)),
+        ("S3", "page_view", None),  # time that did not parse
+    ]
+    events = _events(spark, rows)
+    out = {r["event_date"]: r.asDict() for r in er.session_statistics_daily(events).collect()}
+    assert set(out) == {dt.date(2025, 12, 30), dt.date(2025, 12, 31), None}
+    d30, d31, undated = out[dt.date(2025, 12, 30)], out[dt.date(2025, 12, 31)], out[None]
+    assert (d30["total_sessions"], d30["avg_events_per_session"], d30["conversions"]) == (1, 2.0, 0)
+    assert d30["avg_session_minutes"] == pytest.approx(6.0)
+    # S1's purchase half, S2 and the null-id group (noon minus ten o'clock).
+    assert (d31["total_sessions"], d31["conversions"], d31["conversion_rate"]) == (3, 2, 66.67)
+    assert d31["avg_events_per_session"] == pytest.approx(5 / 3)
+    assert d31["avg_session_minutes"] == pytest.approx((0 + 0 + 120) / 3)
+    assert (undated["total_sessions"], undated["avg_session_minutes"]) == (1, None)
+    for day in (dt.date(2025, 12, 30), dt.date(2025, 12, 31)):
+        as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        (one,) = er.session_analysis(events, as_of).collect()
+        assert one.asDict() == {k: v for k, v in out[day].items() if k != "event_date"}

@@ -38,6 +38,7 @@ CASES = {
     "sales_coverage": (reports.sales_coverage, reports.SALES_COVERAGE_SQL),
     "retention_cohorts": (reports.retention_cohorts, reports.RETENTION_COHORTS_SQL),
     "session_funnel": (reports.session_funnel, reports.SESSION_FUNNEL_SQL),
+    "session_statistics_daily": (reports.session_statistics_daily, reports.SESSION_STATISTICS_DAILY_SQL),
     "premium_customers_by_state": (reports.premium_customers_by_state, reports.PREMIUM_CUSTOMERS_BY_STATE_SQL),
     "low_stock": (reports.low_stock, reports.LOW_STOCK_SQL),
     "daily_net_sales": (reports.daily_net_sales, reports.DAILY_NET_SALES_SQL),
