@@ -17,6 +17,7 @@ from shopflow.functions import (
     AS_OF,
     as_of_date,
     as_of_timestamp,
+    elapsed_days_floor,
     elapsed_days_trunc,
     money_sum,
     round_half_away,
@@ -352,6 +353,43 @@ def session_statistics_daily(events: DataFrame) -> DataFrame:
     return _session_statistics(_sessions(events, "event_date"), "event_date")
 
 
+def customer_first_touch(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per identified customer: first clickstream event, first order, the whole
+    24-hour periods between them (negative when the order came first), and the
+    numbers of events and orders.
+
+    Events and orders are stacked into one narrow (customer, time, kind) stream
+    and aggregated once, so no join is needed and a customer holding a large
+    share of the rows is combined in every map task before the shuffle. A
+    customer seen on one side only keeps nulls for the other; rows without a
+    customer id belong to no customer and are left out.
+    """
+    is_event = F.col("_is_event")
+    touches = (
+        events.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.col("event_timestamp").alias("_at"), F.lit(True).alias("_is_event"))
+        .unionByName(
+            orders.where(F.col("customer_id").isNotNull()).select(
+                "customer_id", F.col("order_date").alias("_at"), F.lit(False).alias("_is_event")
+            )
+        )
+    )
+    agg = touches.groupBy("customer_id").agg(
+        F.min(F.when(is_event, F.col("_at"))).alias("first_event_at"),
+        F.min(F.when(~is_event, F.col("_at"))).alias("first_order_at"),
+        F.count_if(is_event).alias("events"),
+        F.count_if(~is_event).alias("orders"),
+    )
+    return agg.select(
+        "customer_id",
+        "first_event_at",
+        "first_order_at",
+        elapsed_days_floor("first_event_at", "first_order_at").alias("days_to_first_order"),
+        "events",
+        "orders",
+    )
+
+
 def revenue_overview(orders: DataFrame) -> DataFrame:
     """One row: total revenue, order count and mean order value."""
     agg = orders.agg(money_sum("total_amount").alias("total_revenue"), F.count(F.lit(1)).alias("order_count"))
@@ -390,6 +428,7 @@ __all__ = [
     "FUNNEL_STAGES",
     "best_and_worst_products",
     "category_revenue",
+    "customer_first_touch",
     "customer_value_profile",
     "daily_funnel",
     "daily_net_sales",

@@ -166,6 +166,11 @@ def session_statistics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return er.session_statistics_daily(silver.clean_events(spark, data_dir))
 
 
+def customer_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's first event, first order and the days between them."""
+    return er.customer_first_touch(silver.clean_events(spark, data_dir), silver.clean_orders(spark, data_dir))
+
+
 def revenue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, order count and mean order value."""
     return er.revenue_overview(silver.clean_orders(spark, data_dir))
@@ -458,6 +463,21 @@ SELECT event_date, count(*) AS total_sessions, avg(event_count) AS avg_events_pe
 FROM s GROUP BY event_date
 """
 
+CUSTOMER_FIRST_TOUCH_SQL = f"""
+WITH {_S},
+t AS (SELECT customer_id, event_timestamp AS touched_at, TRUE AS is_event FROM clean_events WHERE customer_id IS NOT NULL
+      UNION ALL
+      SELECT customer_id, order_date, FALSE FROM clean_orders WHERE customer_id IS NOT NULL),
+a AS (SELECT customer_id, min(touched_at) FILTER (WHERE is_event) AS first_event_at,
+             min(touched_at) FILTER (WHERE NOT is_event) AS first_order_at,
+             count(*) FILTER (WHERE is_event) AS events, count(*) FILTER (WHERE NOT is_event) AS orders
+      FROM t GROUP BY customer_id)
+SELECT customer_id, first_event_at, first_order_at,
+       CAST(floor(date_diff('microsecond', first_event_at, first_order_at) / 86400000000.0) AS INTEGER) AS days_to_first_order,
+       events, orders
+FROM a
+"""
+
 REVENUE_OVERVIEW_SQL = f"""
 WITH {_S}
 SELECT {_money("total_amount")} AS total_revenue, count(*) AS order_count,

@@ -214,3 +214,36 @@ def test_daily_session_statistics_split_at_midnight(spark):
         as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         (one,) = er.session_analysis(events, as_of).collect()
         assert one.asDict() == {k: v for k, v in out[day].items() if k != "event_date"}
+
+
+def test_customer_first_touch_without_join(spark):
+    t = dt.datetime
+    events = spark.createDataFrame(
+        [
+            ("C1", t(2025, 3, 1, 10, 0)),
+            ("C1", t(2025, 3, 1, 9, 0)),
+            ("C1", t(2025, 3, 1, 9, 0)),  # exact repeat
+            ("C2", t(2025, 3, 5, 12, 0)),
+            (None, t(2025, 1, 1, 0, 0)),
+            ("C4", None),  # time that did not parse
+        ],
+        "customer_id string, event_timestamp timestamp_ntz",
+    )
+    orders = spark.createDataFrame(
+        [
+            ("C1", t(2025, 3, 3, 8, 59)),
+            ("C1", t(2025, 3, 2, 9, 30)),
+            ("C2", t(2025, 3, 4, 13, 0)),
+            ("C3", t(2025, 2, 1, 0, 0)),
+            (None, t(2025, 1, 1, 0, 0)),
+        ],
+        "customer_id string, order_date timestamp_ntz",
+    )
+    out = {r["customer_id"]: r.asDict() for r in er.customer_first_touch(events, orders).collect()}
+    assert set(out) == {"C1", "C2", "C3", "C4"}
+    assert (out["C1"]["first_event_at"], out["C1"]["first_order_at"]) == (t(2025, 3, 1, 9, 0), t(2025, 3, 2, 9, 30))
+    assert (out["C1"]["days_to_first_order"], out["C1"]["events"], out["C1"]["orders"]) == (1, 3, 2)
+    # The order came 23 hours before the first event: a negative partial day floors to -1.
+    assert out["C2"]["days_to_first_order"] == -1
+    assert (out["C3"]["first_event_at"], out["C3"]["days_to_first_order"], out["C3"]["events"]) == (None, None, 0)
+    assert (out["C4"]["first_event_at"], out["C4"]["events"], out["C4"]["orders"]) == (None, 1, 0)

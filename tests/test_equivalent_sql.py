@@ -49,6 +49,7 @@ CASES = {
     "device_breakdown": (reports.device_breakdown, reports.DEVICE_BREAKDOWN_SQL),
     "category_revenue_30d": (reports.category_revenue_30d, reports.CATEGORY_REVENUE_30D_SQL),
     "customer_value_profile": (reports.customer_value_profile, reports.CUSTOMER_VALUE_PROFILE_SQL),
+    "customer_first_touch": (reports.customer_first_touch, reports.CUSTOMER_FIRST_TOUCH_SQL),
     "best_and_worst_products": (reports.best_and_worst_products, reports.BEST_AND_WORST_PRODUCTS_SQL),
     "session_analysis": (reports.session_analysis, reports.SESSION_ANALYSIS_SQL),
     "revenue_overview": (reports.revenue_overview, reports.REVENUE_OVERVIEW_SQL),
