@@ -105,8 +105,9 @@ def exact_quantiles(
     interpolation between the closest ranks (numpy's default).
 
     One row per (group,) probability: ``p``, ``q``. A group without values
-    has no rows. Only the per-group target ranks (groups times
-    probabilities rows) are broadcast.
+    has no rows. Without a group, the target ranks (one row per probability)
+    are broadcast; with one they grow with the groups, so the join is keyed on
+    the group and Spark broadcasts them only when its size check allows.
     """
     keys = [group] if group else []
     n = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
@@ -128,7 +129,9 @@ def exact_quantiles(
         cond = (F.col(rank_col) >= F.col("before")) & (F.col(rank_col) < F.col("before") + F.col("cnt"))
         for k in keys:
             cond = cond & (F.col(k) == F.col(f"_t_{k}"))
-        return pos.join(F.broadcast(t), cond).select(*keys, "p", F.col("value").cast("double").alias(alias))
+        if not keys:
+            t = F.broadcast(t)
+        return pos.join(t, cond).select(*keys, "p", F.col("value").cast("double").alias(alias))
 
     lo = value_at("_lo", "_v_lo")
     hi = value_at("_hi", "_v_hi")
