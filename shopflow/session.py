@@ -19,7 +19,12 @@ _CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, choosing a local one only when unset."""
+    """The session's shared checkpoint folder.
+
+    Only a local-mode session without the setting gets a private temporary
+    folder; on a cluster the setting is required, since executors on other
+    machines cannot reach a folder on this one.
+    """
     root = spark.conf.get(_CONF, None)
     sc_root = None
     try:
@@ -33,6 +38,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             pass
     root = root or sc_root
     if not root:
+        master = spark.conf.get("spark.master", "") or ""
+        if not master.startswith("local"):
+            raise ValueError(
+                f"{_CONF} is unset; on a cluster it must name shared storage that every executor can reach"
+            )
         root = tempfile.mkdtemp(prefix="shopflow-checkpoints-")
         _LOG.warning("%s is unset; using local folder %s (set shared storage on a cluster)", _CONF, root)
         spark.conf.set(_CONF, root)

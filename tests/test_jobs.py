@@ -109,3 +109,34 @@ def test_bucketed_orders_round_trip(spark, small_dir, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     meta = spark.sql("DESCRIBE TABLE EXTENDED orders_bucketed_test").collect()
     assert any(r[0] == "Num Buckets" and r[1] == "10" for r in meta)
+
+
+class _Conf:
+    def __init__(self, values: dict):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _ClusterSession:
+    """A stand-in for a session on a cluster: settings only, no SparkContext."""
+
+    def __init__(self, values: dict):
+        self.conf = _Conf(values)
+
+    @property
+    def sparkContext(self):
+        raise RuntimeError("no SparkContext")
+
+
+def test_checkpoint_root_is_required_on_a_cluster():
+    from shopflow.session import checkpoint_root
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(_ClusterSession({"spark.master": "spark://head:7077"}))
+    shared = _ClusterSession({"spark.master": "yarn", "spark.checkpoint.dir": "hdfs://nn/shared/checkpoints/"})
+    assert checkpoint_root(shared) == "hdfs://nn/shared/checkpoints"
