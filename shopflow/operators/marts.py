@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from shopflow.functions import (
     AS_OF,
@@ -58,14 +59,16 @@ def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     """Left join on ``key`` that spreads rows with a null key instead of piling them up.
 
     Null keys never match, yet a hash join would send all of them to one
-    reducer. Here each null key is replaced, for the join only, by a distinct
-    value no real key can take (it starts with a NUL character), so those rows
-    hash across all reducers and get null right-side columns, in one pass.
+    reducer. Here each null key is replaced, for the join only, by a value no
+    real key can take (a NUL character and a hash of the row's own columns),
+    so those rows hash across all reducers and get null right-side columns, in
+    one pass. The hash is deterministic, so a task re-run after a lost
+    executor routes every row exactly as before; only exact repeats of one
+    row share a reducer.
     """
     join_key = "_join_key"
-    spread = F.coalesce(
-        F.col(key), F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string"))
-    )
+    hashable = [left[f.name] for f in left.schema.fields if not isinstance(f.dataType, MapType)]
+    spread = F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.xxhash64(*hashable).cast("string")))
     lhs = left.withColumn(join_key, spread)
     rhs = right.where(F.col(key).isNotNull()).withColumnRenamed(key, join_key)
     return lhs.join(rhs, join_key, "left").drop(join_key)

@@ -113,18 +113,18 @@ def validate_dataset(
 def orphan_counts(child: DataFrame, parent: DataFrame, key: str, nullable: bool = False) -> DataFrame:
     """One row: child rows whose ``key`` matches no parent row.
 
-    Null keys are orphans unless ``nullable``. One pass: a left join against
-    the parent keys (null child keys are spread, never shuffled to one task),
-    then a conditional count of the unmatched rows.
+    Null keys are orphans unless ``nullable``. Child keys are counted first
+    (a partial aggregate, so a hot or null key is one row per map task and one
+    row after the shuffle), then joined to the distinct parent keys on the same
+    hash partitioning, and the row counts of unmatched keys are summed.
     """
-    from shopflow.operators.marts import left_join_nullable
-
+    counted = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     parents = parent.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_matched", F.lit(True))
-    flagged = left_join_nullable(child.select(key), parents, key)
+    flagged = counted.join(parents, key, "left")
     orphan = F.col("_matched").isNull()
     if nullable:
         orphan = orphan & F.col(key).isNotNull()
-    return flagged.agg(F.count_if(orphan).cast("bigint").alias("orphans"))
+    return flagged.agg(F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphans"))
 
 
 def future_dates(df: DataFrame, table_name: str, column: str, as_of: _dt.datetime = AS_OF) -> DataFrame:

@@ -247,3 +247,23 @@ def test_customer_first_touch_without_join(spark):
     assert out["C2"]["days_to_first_order"] == -1
     assert (out["C3"]["first_event_at"], out["C3"]["days_to_first_order"], out["C3"]["events"]) == (None, None, 0)
     assert (out["C4"]["first_event_at"], out["C4"]["events"], out["C4"]["orders"]) == (None, 1, 0)
+
+
+@pytest.mark.parametrize("nullable, expected", [(False, 2 + 3), (True, 2)])
+def test_orphan_counts_hot_and_null_keys(spark, nullable, expected):
+    from shopflow.operators import quality
+
+    keys = ["C1"] * 50 + ["C9", "C9"] + [None] * 3 + ["C2"]
+    child = spark.createDataFrame([(k,) for k in keys], "customer_id string")
+    parent = spark.createDataFrame([("C1",), ("C2",), ("C2",), (None,)], "customer_id string")
+    (row,) = quality.orphan_counts(child, parent, "customer_id", nullable=nullable).collect()
+    assert row["orphans"] == expected
+
+
+def test_orphan_counts_empty_child(spark):
+    from shopflow.operators import quality
+
+    child = spark.createDataFrame([], "customer_id string")
+    parent = spark.createDataFrame([("C1",)], "customer_id string")
+    (row,) = quality.orphan_counts(child, parent, "customer_id").collect()
+    assert row["orphans"] == 0
