@@ -465,15 +465,18 @@ FROM s GROUP BY event_date
 
 CUSTOMER_FIRST_TOUCH_SQL = f"""
 WITH {_S},
-t AS (SELECT customer_id, event_timestamp AS touched_at, TRUE AS is_event FROM clean_events WHERE customer_id IS NOT NULL
+t AS (SELECT customer_id, event_timestamp AS touched_at, TRUE AS is_event
+      FROM clean_events WHERE customer_id IS NOT NULL
       UNION ALL
-      SELECT customer_id, order_date, FALSE FROM clean_orders WHERE customer_id IS NOT NULL),
+      SELECT customer_id, order_date, FALSE
+      FROM clean_orders WHERE customer_id IS NOT NULL),
 a AS (SELECT customer_id, min(touched_at) FILTER (WHERE is_event) AS first_event_at,
              min(touched_at) FILTER (WHERE NOT is_event) AS first_order_at,
              count(*) FILTER (WHERE is_event) AS events, count(*) FILTER (WHERE NOT is_event) AS orders
       FROM t GROUP BY customer_id)
 SELECT customer_id, first_event_at, first_order_at,
-       CAST(floor(date_diff('microsecond', first_event_at, first_order_at) / 86400000000.0) AS INTEGER) AS days_to_first_order,
+       CAST(floor(date_diff('microsecond', first_event_at, first_order_at) / 86400000000.0) AS INTEGER)
+           AS days_to_first_order,
        events, orders
 FROM a
 """
