@@ -23,8 +23,10 @@ from shopflow.sources.tables import read_table
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Where a space stands between other white space.
 BETWEEN_BLANKS = re.compile(r"\s \s")
-#: Encoded units that a Python process keeps; the store starts anew when it is full.
-KEPT_UNITS = 500_000
+#: Encoded units that a Python process keeps; when so many are new, those not used since the last time are forgotten.
+KEPT_UNITS = 200_000
+#: Pairs of tokens whose merging a Python process remembers.
+KEPT_PAIRS = 800_000
 IDS = "token_ids"
 
 
@@ -79,16 +81,18 @@ class TrieEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         sizes: dict[bytes, set[int]] = {}
         for token in vocabulary.ids:
             sizes.setdefault(token[-2:], {1}).add(len(token))
         self.sizes = {ending: sorted(x, reverse=True) for ending, x in sizes.items()}
 
     def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
-        """Each distinct word with its tokens, in sorted order."""
+        """Each distinct word with its tokens, in sorted order. The path holds token ids plus one, and 0 for the start."""
         ids, texts, apart, sizes = self.vocabulary.ids, self.vocabulary.texts, self.apart, self.sizes
-        before, path = b"", [-1]
+        if len(apart) > KEPT_PAIRS:
+            apart.clear()
+        before, path = b"", [0]
         for word in sorted(words):
             shared = 0
             for x, y in zip(before, word):
@@ -99,16 +103,16 @@ class TrieEncoder:
             for end in range(shared + 1, len(word) + 1):
                 for size in sizes.get(word[max(end - 2, 0) : end], (1,)):
                     if size <= end and (token := ids.get(word[end - size : end])) is not None:
-                        pair = path[end - size], token
+                        pair = path[end - size] << 32 | token
                         if (fits := apart.get(pair)) is None:
-                            fits = apart[pair] = self._stay_apart(*pair)
+                            fits = apart[pair] = self._stay_apart(path[end - size] - 1, token)
                         if fits:
-                            path.append(token)
+                            path.append(token + 1)
                             break
             tokens, end = [], len(word)
             while end:
-                tokens.append(path[end])
-                end -= len(texts[path[end]])
+                tokens.append(path[end] - 1)
+                end -= len(texts[path[end] - 1])
             yield word, tokens[::-1]
             before = word
 
@@ -131,15 +135,18 @@ class TextEncoder:
         self.special = {text: np.array([i], "<u4").tobytes() for text, i in vocabulary.special.items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.known: dict[str, bytes] = dict(self.special)
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         lists = [self._units(text) if text else [] for text in texts]
         new = set(chain.from_iterable(lists)).difference(self.known)
         if len(self.known) + len(new) > KEPT_UNITS:
-            self.known = dict(self.special)
-            self.words.apart.clear()
+            self.known, self.older = dict(self.special), self.known
             new = set(chain.from_iterable(lists)).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((unit, self.older[unit]) for unit in again)
+        new -= again
         split = {unit: WORDS.findall(unit) for unit in new}
         encoded = {
             word.decode(): np.array(tokens, "<u4").tobytes()
