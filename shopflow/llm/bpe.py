@@ -15,12 +15,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shopflow.llm.batches import chunks
 from shopflow.sources.tables import read_table
 
 #: Where byte-level BPE vocabularies of this kind cut a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_LIBRARY_SPLIT = ByteLevel(add_prefix_space=False)
 #: Where a space stands between other white space.
 BETWEEN_BLANKS = re.compile(r"\s \s")
 #: Encoded units that a Python process keeps; when so many are new, those not used since the last time are forgotten.
@@ -30,6 +32,13 @@ KEPT_PAIRS = 800_000
 IDS = "token_ids"
 
 
+def split_words(text: str) -> list[str]:
+    """Words of a text. Beyond Latin letters the tokenizers library splits, as the Unicode tables of the two libraries differ."""
+    if text.isascii() or max(text) < "\u0300":
+        return WORDS.findall(text)
+    return [text[start:end] for _, (start, end) in _LIBRARY_SPLIT.pre_tokenize_str(text)]
+
+
 class Vocabulary:
     """Tokens, merges and special tokens of a byte-level BPE tokenizer file."""
 
@@ -84,7 +93,7 @@ class TrieEncoder:
         self.apart: dict[int, bool] = {}
         sizes: dict[bytes, set[int]] = {}
         for token in vocabulary.ids:
-            sizes.setdefault(token[-2:], {1}).add(len(token))
+            sizes.setdefault(token[-3:], {1, 2}).add(len(token))
         self.sizes = {ending: sorted(x, reverse=True) for ending, x in sizes.items()}
 
     def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
@@ -101,7 +110,7 @@ class TrieEncoder:
                 shared += 1
             del path[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for size in sizes.get(word[max(end - 2, 0) : end], (1,)):
+                for size in sizes.get(word[max(end - 3, 0) : end], (2, 1)):
                     if size <= end and (token := ids.get(word[end - size : end])) is not None:
                         pair = path[end - size] << 32 | token
                         if (fits := apart.get(pair)) is None:
@@ -147,7 +156,7 @@ class TextEncoder:
         again = new.intersection(self.older)
         self.known.update((unit, self.older[unit]) for unit in again)
         new -= again
-        split = {unit: WORDS.findall(unit) for unit in new}
+        split = {unit: split_words(unit) for unit in new}
         encoded = {
             word.decode(): np.array(tokens, "<u4").tobytes()
             for word, tokens in self.words.encode({x.encode() for x in chain.from_iterable(split.values())})
@@ -163,7 +172,7 @@ class TextEncoder:
                 for unit in ([part] if part in self.special else self._units(part))
             ]
         if "\0" in text or BETWEEN_BLANKS.search(text):
-            return WORDS.findall(text)
+            return split_words(text)
         return text.replace(" ", "\0 ").split("\0")
 
 
