@@ -26,9 +26,9 @@ _LIBRARY_SPLIT = ByteLevel(add_prefix_space=False)
 #: Where a space stands between other white space.
 BETWEEN_BLANKS = re.compile(r"\s \s")
 #: Encoded units that a Python process keeps; when so many are new, those not used since the last time are forgotten.
-KEPT_UNITS = 200_000
+KEPT_UNITS = 120_000
 #: Pairs of tokens whose merging a Python process remembers.
-KEPT_PAIRS = 800_000
+KEPT_PAIRS = 400_000
 IDS = "token_ids"
 
 

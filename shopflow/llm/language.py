@@ -24,7 +24,7 @@ CALIBRATION = 8
 #: Documents are rejected beyond this many times the calibrated cross-entropy.
 TOLERANCE = 2.0
 #: Scored words that a task keeps; the store starts anew when it is full.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 UNKNOWN = "und"
 START, END = "\x02", "\x03"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -207,25 +207,44 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     )
 
 
+def keep_known_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """The rows of ``documents``, with all columns, whose text ``identify_languages`` accepts."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = _Judge(models)
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                yield part.filter(judge(part.column("text"))[-1])
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
+class _Judge:
+    """Gives language, confidence, cross-entropy and acceptance of each text in an array."""
+
+    def __init__(self, models: LanguageModels):
+        self.limit, self.names = models.limit, np.array([*models.languages, UNKNOWN], object)
+        self.scorer = WordScorer(models.models) if models.languages else None
+
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        lists = [LETTERS.findall(text.lower()) if text else [] for text in texts.to_pylist()]
+        sums = self.scorer.sums(lists) if self.scorer else np.zeros((len(lists), 2))
+        fits, size = sums[:, :-1], sums[:, -1]
+        known = size > 0
+        top = fits.max(axis=1)
+        entropy = -top / np.maximum(size, 1) / np.log(2)
+        confidence = 1 / np.exp(fits - top[:, None]).sum(axis=1)
+        return [
+            pa.array(self.names[np.where(known, fits.argmax(axis=1), -1)], pa.string()),
+            pa.array(np.where(known, confidence, 0)), pa.array(entropy, mask=~known), pa.array(known & (entropy <= self.limit)),
+        ]
+
+
 def _identify(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
-    scorer = WordScorer(models.models) if models.languages else None
-    names = np.array([*models.languages, UNKNOWN], object)
+    judge = _Judge(models)
     for batch in batches:
         for part in chunks(batch, "text"):
-            lists = [LETTERS.findall(text.lower()) if text else [] for text in part.column(1).to_pylist()]
-            sums = scorer.sums(lists) if scorer else np.zeros((len(lists), 2))
-            fits, size = sums[:, :-1], sums[:, -1]
-            known = size > 0
-            top = fits.max(axis=1)
-            entropy = -top / np.maximum(size, 1) / np.log(2)
-            confidence = 1 / np.exp(fits - top[:, None]).sum(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [
-                    part.column(0), pa.array(names[np.where(known, fits.argmax(axis=1), -1)], pa.string()),
-                    pa.array(np.where(known, confidence, 0)), pa.array(entropy, mask=~known),
-                    pa.array(known & (entropy <= models.limit)),
-                ],
-                names=["doc_id", "language", "confidence", "cross_entropy", "accepted"],
+                [part.column(0), *judge(part.column(1))], names=["doc_id", "language", "confidence", "cross_entropy", "accepted"]
             )
 
 
