@@ -16,9 +16,7 @@ from shopflow.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fit no language which the corpus itself is labelled with."""
-    found = language.identify_languages(documents, language.learn_languages(documents))
-    rejected = found.where(~F.col("accepted")).select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    return language.keep_known_languages(documents, language.learn_languages(documents))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
