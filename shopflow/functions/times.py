@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 AS_OF = _dt.datetime(2026, 1, 1, 0, 0, 0)
 
 # Accepted shapes, after the US form is rewritten to the ISO one.
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+_CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]"
+_ISO = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{_CLOCK}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_CLOCK})?)?$"
 _US = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
 _WHITESPACE = " \t\n\r\f\v"
 _MICROS_PER_DAY = 86_400_000_000

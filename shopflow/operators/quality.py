@@ -187,15 +187,15 @@ def _not_matching(col: str, pattern: str) -> Column:
 
 def customer_rules(customers: DataFrame, id_digits: int = 8) -> dict[str, Column]:
     return {
-        "id_format": _not_matching("customer_id", rf"^CUST-[0-9]{{{id_digits}}}$"),
-        "email_format": _not_matching("email", r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}$"),
+        "id_format": _not_matching("customer_id", rf"^CUST-[0-9]{{{id_digits}}}\z"),
+        "email_format": _not_matching("email", r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\z"),
         "segment_valid": ~F.col("customer_segment").isin("Premium", "Regular", "New"),
     }
 
 
 def product_rules(products: DataFrame, id_digits: int = 6) -> dict[str, Column]:
     return {
-        "id_format": _not_matching("product_id", rf"^PROD-[0-9]{{{id_digits}}}$"),
+        "id_format": _not_matching("product_id", rf"^PROD-[0-9]{{{id_digits}}}\z"),
         "price_above_cost": F.col("current_price") < F.col("cost"),
         "stock_nonnegative": F.col("inventory_quantity") < 0,
         "rating_range": (F.col("rating") < 3) | (F.col("rating") > 5),
@@ -204,7 +204,7 @@ def product_rules(products: DataFrame, id_digits: int = 6) -> dict[str, Column]:
 
 def order_rules(orders: DataFrame, id_digits: int = 12) -> dict[str, Column]:
     return {
-        "id_format": _not_matching("order_id", rf"^ORD-[0-9]{{{id_digits}}}$"),
+        "id_format": _not_matching("order_id", rf"^ORD-[0-9]{{{id_digits}}}\z"),
         "quantity_positive": F.col("quantity") <= 0,
         "status_valid": ~F.col("status").isin(*ORDER_STATUSES),
     }
@@ -212,7 +212,7 @@ def order_rules(orders: DataFrame, id_digits: int = 12) -> dict[str, Column]:
 
 def event_rules(events: DataFrame, id_digits: int = 13) -> dict[str, Column]:
     return {
-        "id_format": _not_matching("event_id", rf"^EVT-[0-9]{{{id_digits}}}$"),
+        "id_format": _not_matching("event_id", rf"^EVT-[0-9]{{{id_digits}}}\z"),
         "event_type_valid": ~F.col("event_type").isin(*EVENT_TYPES),
         "device_valid": ~F.col("device_type").isin("mobile", "desktop", "tablet"),
     }

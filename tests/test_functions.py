@@ -112,3 +112,16 @@ def test_exact_quantiles_match_numpy(spark, ranges):
     present = np.array([v for v in values if v is not None])
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(present, p)))
+
+
+def test_impossible_clock_times_and_offsets_are_null(spark):
+    texts = ["2025-01-01 10:00:60", "2025-01-01 24:00:00", "2025-01-01 10:60:00", "2025-01-01T10:00:00+99:99"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_time("t").alias("t")).collect()
+    assert [r.t for r in rows] == [None] * 4
+
+
+def test_csv_bodies_with_any_line_end_or_field_length():
+    from shopflow.sources.landing import _csv_split
+
+    assert _csv_split("a,b\r1,2\r")[1] == ['{"a":"1","b":"2"}']
+    assert len(_csv_split('a\n"' + "x" * 200_000 + '"\n')[1]) == 1
