@@ -44,6 +44,9 @@ def value_positions(
     ranged = counts.repartitionByRange(_num_ranges(df, ranges), *[F.col(k) for k in keys], order).withColumn(
         "_range", F.spark_partition_id()
     )
+    # Read twice below. Both reads must see the same ranges, whose bounds are sampled anew each time they are computed.
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint()
     in_range = Window.partitionBy("_range", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_before", F.coalesce(F.sum("cnt").over(in_range), F.lit(0)))
     # One row per (range, group): bounded by the number of ranges times groups.
