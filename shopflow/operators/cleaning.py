@@ -152,6 +152,10 @@ def order_is_valid() -> Column:
 def derive_orders(df: DataFrame) -> DataFrame:
     """Row-wise part of order cleaning: parse order_date, add calendar parts and flags."""
     order_ts = parse_time(F.col("order_date"))
+    if "unit_price" not in df.columns and "subtotal" in df.columns:
+        unit_price = round_half_even(F.nanvl("subtotal", F.lit(None)) / F.col("quantity")).alias("unit_price")
+        at = df.columns.index("subtotal")
+        df = df.select(*df.columns[:at], unit_price, *df.columns[at:])
     staged = df.select(*[(order_ts if c == "order_date" else F.col(c)).alias(c) for c in df.columns])
     ts = F.col("order_date")
     return staged.select(
@@ -173,7 +177,8 @@ def clean_orders(df: DataFrame) -> DataFrame:
     Rows whose total_amount or quantity is null, NaN or not above zero are
     dropped after deduplication. order_date is parsed; its year, month, day,
     hour and day of week (0 = Monday) are added, null when it does not parse.
-    unit_price is carried as it is.
+    unit_price is carried as it is; a feed without that column gets it from
+    subtotal and quantity, rounded to cents.
     """
     return derive_orders(keep_latest(df, "order_id").where(order_is_valid()))
 

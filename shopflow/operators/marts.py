@@ -55,6 +55,16 @@ def stage_number(col: Column) -> Column:
     return expr.cast("int")
 
 
+def with_key_hash(df: DataFrame, key: str) -> DataFrame:
+    """Add ``_key_hash``, to join on beside ``key`` where the key may be hot.
+
+    A deduplicated table is already partitioned by its key, and Spark would
+    join it as it is. Adaptive execution splits a hot key only between a
+    shuffle and the join right after it, and the further column asks for one.
+    """
+    return df.withColumn("_key_hash", F.xxhash64(key))
+
+
 def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join on ``key`` that spreads rows with a null key instead of piling them up.
 
@@ -71,7 +81,8 @@ def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     spread = F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.xxhash64(*hashable).cast("string")))
     lhs = left.withColumn(join_key, spread)
     rhs = right.where(F.col(key).isNotNull()).withColumnRenamed(key, join_key)
-    return lhs.join(rhs, join_key, "left").drop(join_key)
+    joined = with_key_hash(lhs, join_key).join(with_key_hash(rhs, join_key), ["_key_hash", join_key], "left")
+    return joined.drop("_key_hash", join_key)
 
 
 def daily_sales_summary(orders: DataFrame) -> DataFrame:
@@ -131,13 +142,14 @@ def customer_lifetime_value(orders: DataFrame, as_of: _dt.datetime = AS_OF) -> D
 
 
 def product_performance(
-    orders: DataFrame, products: DataFrame | None = None, materialize: bool = True
+    orders: DataFrame, products: DataFrame | None = None, materialize: bool = True, ranked: bool = True
 ) -> DataFrame:
     """Per ordered product: orders, units, revenue, catalog attributes, profit, margin, rank.
 
     Orders are aggregated before the catalog join, so the join sees one row
     per product. Products missing from the catalog keep null catalog columns.
-    revenue_rank ranks total_revenue descending with ties averaged.
+    revenue_rank ranks total_revenue descending with ties averaged; without
+    ``ranked`` the column and its work are left out.
     """
     agg = (
         orders.where(F.col("product_id").isNotNull())
@@ -172,6 +184,8 @@ def product_performance(
         round_half_even(safe_ratio(price - cost, price) * F.lit(100.0)).alias("profit_margin"),
         round_half_even(safe_ratio("total_revenue", "times_ordered")).alias("avg_revenue_per_order"),
     )
+    if not ranked:
+        return shaped
     # The mart has one row per product; it is materialised once before ranking
     # so the orders aggregation is not recomputed for each side of the rank join.
     return with_average_rank(shaped, "total_revenue", "revenue_rank", descending=True, materialize=materialize)
@@ -324,12 +338,11 @@ def price_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     active_products = products.where(F.col("is_active") == F.lit(True)).select(
         "product_id", F.col("current_price").alias("unit_price")
     )
-    lines = (
-        orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-        .select("order_id", "customer_id", "product_id", "quantity", "shipping_cost")
-        .join(active_customers, "customer_id", "left_semi")
-        .join(active_products, "product_id", "inner")
-    )
+    lines = orders.where(
+        F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    ).select("order_id", "customer_id", "product_id", "quantity", "shipping_cost")
+    for known, key, how in ((active_customers, "customer_id", "left_semi"), (active_products, "product_id", "inner")):
+        lines = with_key_hash(lines, key).join(with_key_hash(known, key), ["_key_hash", key], how).drop("_key_hash")
     subtotal = round_half_even(F.col("unit_price") * F.col("quantity"))
     priced = lines.withColumn("subtotal", subtotal).withColumn(
         "tax", round_half_even(F.col("subtotal") * F.lit(0.08))

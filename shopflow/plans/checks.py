@@ -152,7 +152,7 @@ def check_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality checks on the product mart."""
-    return q.check_products(gold.product_performance(spark, data_dir))
+    return q.check_products(gold.product_performance(spark, data_dir, ranked=False))
 
 
 def gate_frame(daily: DataFrame, ltv: DataFrame, perf: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     gate = gate_frame(
         gold.daily_sales_summary(spark, data_dir),
         gold.customer_lifetime_value(spark, data_dir),
-        gold.product_performance(spark, data_dir),
+        gold.product_performance(spark, data_dir, ranked=False),
     )
     return q.enforce_gate(gate)
 
@@ -210,7 +210,7 @@ def reconcile_gold_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         orders,
         gold.daily_sales_summary(spark, data_dir),
         gold.customer_lifetime_value(spark, data_dir),
-        gold.product_performance(spark, data_dir),
+        gold.product_performance(spark, data_dir, ranked=False),
     )
 
 

@@ -18,9 +18,11 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.customer_lifetime_value(silver.clean_orders(spark, data_dir))
 
 
-def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ordered product: orders, units, revenue, catalog data, profit and rank."""
-    return marts.product_performance(silver.clean_orders(spark, data_dir), silver.clean_products(spark, data_dir))
+def product_performance(spark: SparkSession, data_dir: str, ranked: bool = True) -> DataFrame:
+    """Per ordered product: orders, units, revenue, catalog data, profit and, if ``ranked``, rank."""
+    return marts.product_performance(
+        silver.clean_orders(spark, data_dir), silver.clean_products(spark, data_dir), ranked=ranked
+    )
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

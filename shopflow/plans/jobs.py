@@ -91,11 +91,7 @@ def clean_to_silver(
         if input_rows == 0:
             _LOG.info("no bronze rows for %s; skipped", entity)
             continue
-        obs = Observation(f"silver_{entity}")
-        cleaned = _CLEANERS[entity](raw).observe(obs, F.count(F.lit(1)).alias("rows"))
-        layers.write_silver(cleaned, root, entity, run_date)
-        output_rows = int(obs.get["rows"])
-        report.append((entity, input_rows, output_rows))
+        report.append((entity, input_rows, layers.write_silver(_CLEANERS[entity](raw), root, entity, run_date)))
     if not report:
         return _rows(spark, [], "entity string, input_rows bigint, output_rows bigint, removed_rows bigint, quality_score double")
     base = _rows(spark, report, "entity string, input_rows bigint, output_rows bigint")
@@ -183,8 +179,10 @@ SILVER_VIEWS = {
 
 def register(spark: SparkSession, root: str) -> DataFrame:
     """Declare gold folders as external Parquet tables (partitions discovered) and the
-    latest silver snapshots as views, so any SQL can query them. Returns
-    (table_name, rows) from a SQL count over each registered name."""
+    latest silver snapshots as views, so any SQL can query them. An external table
+    of the same name is declared anew; one that owns its data is never dropped,
+    and raises an error. Returns (table_name, rows) from a SQL count over each
+    registered name."""
     names = []
     for view, entity in SILVER_VIEWS.items():
         if path_exists(spark, layers.silver_path(root, entity)):
@@ -194,6 +192,8 @@ def register(spark: SparkSession, root: str) -> DataFrame:
         path = layers.gold_path(root, table)
         if not path_exists(spark, path):
             continue
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table with data of its own; drop or rename it first")
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
@@ -245,8 +245,9 @@ def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per (layer, table folder): data files, bytes, rows, rows in the newest file, emptiness.
 
-    File facts come from the Parquet scan's hidden ``_metadata`` column, one
-    row per file after a group-by, so the work is a metadata-sized aggregate.
+    Files are listed without reading them, and their rows are counted by a scan
+    of no columns, so the work is a metadata-sized aggregate. An empty table
+    has a row too.
     """
     folders = [("bronze", ENTITY_FOLDERS[e], layers.bronze_path(root, e)) for e in RECORD_TABLES]
     folders += [("silver", f"{ENTITY_FOLDERS[e]}_clean", layers.silver_path(root, e)) for e in RECORD_TABLES]
@@ -255,12 +256,13 @@ def inventory(spark: SparkSession, root: str) -> DataFrame:
     for layer, name, path in folders:
         if not path_exists(spark, path):
             continue
-        per_file = (
-            spark.read.parquet(path)
-            .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-            .groupBy("file_path", "file_size", "file_modification_time")
-            .agg(F.count(F.lit(1)).alias("rows"))
+        files = (
+            spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+            .load(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
         )
+        # Naming a schema spares its inference, which fails on a folder without files.
+        rows = spark.read.schema("no_column int").parquet(path).groupBy("_metadata.file_path").agg(F.count(F.lit(1)).alias("rows"))
+        per_file = files.join(rows, "file_path", "left").fillna(0, ["rows"])
         frames.append(
             per_file.agg(
                 F.count(F.lit(1)).alias("files"),
@@ -297,10 +299,14 @@ def write_bucketed(orders: DataFrame, path: str, table: str = "orders_bucketed",
     """Save orders partitioned by order year and month and bucketed on customer_id.
 
     Later joins and aggregations on customer_id read the buckets already
-    hash-partitioned, so they need no shuffle on that side.
+    hash-partitioned, so they need no shuffle on that side. Rows of one month
+    and bucket are brought together first, so each has few files; adaptive
+    execution splits those that are too large for one task.
     """
+    bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
     (
-        orders.write.mode("overwrite")
+        orders.withColumn("_bucket", bucket).hint("rebalance", "order_year", "order_month", "_bucket").drop("_bucket")
+        .write.mode("overwrite")
         .option("path", path)
         .partitionBy("order_year", "order_month")
         .bucketBy(buckets, "customer_id")

@@ -75,12 +75,12 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units, product count and mean margin per category."""
-    return mr.category_performance(gold.product_performance(spark, data_dir))
+    return mr.category_performance(gold.product_performance(spark, data_dir, ranked=False))
 
 
 def slow_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 50 slow-moving products."""
-    return mr.slow_products(gold.product_performance(spark, data_dir))
+    return mr.slow_products(gold.product_performance(spark, data_dir, ranked=False))
 
 
 def funnel_stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

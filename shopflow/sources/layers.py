@@ -16,10 +16,10 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.sources.tables import ENTITY_FOLDERS, read_layer
+from shopflow.sources.tables import ENTITY_FOLDERS, latest_day_folder, read_layer
 
 GOLD_TABLES = ("daily_sales_summary", "customer_lifetime_value", "product_performance", "conversion_funnel")
 
@@ -106,22 +106,27 @@ def with_run_partitions(df: DataFrame, run_date: _dt.date, granularity: Sequence
     return df.withColumns({g: F.lit(values[g]).cast("int") for g in granularity})
 
 
-def write_silver(df: DataFrame, root: str, entity: str, run_date: _dt.date) -> None:
-    """Write a silver snapshot under the run date; a rerun for that date replaces it.
+def write_silver(df: DataFrame, root: str, entity: str, run_date: _dt.date) -> int:
+    """Write a silver snapshot under the run date and return its rows; a rerun for that date replaces it.
 
     The entity's own arrival columns are kept as ``_arrival_year`` and so on,
     because the snapshot is partitioned by the run date.
     """
     renamed = df.withColumnsRenamed({"year": "_arrival_year", "month": "_arrival_month", "day": "_arrival_day"})
-    write_partitioned(with_run_partitions(renamed, run_date), silver_path(root, entity), ["year", "month", "day"])
+    count, path = Observation(), silver_path(root, entity)
+    counted = renamed.observe(count, F.count(F.lit(1)).alias("rows"))
+    write_partitioned(with_run_partitions(counted, run_date), path, ["year", "month", "day"])
+    if not count.get["rows"]:
+        # Without rows the write above replaces nothing, so an empty file takes the old snapshot's place.
+        day = f"{path}/year={run_date.year}/month={run_date.month}/day={run_date.day}"
+        df.sparkSession.createDataFrame([], renamed.schema).write.mode("overwrite").parquet(day)
+    return count.get["rows"]
 
 
 def read_silver(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """The latest silver snapshot of an entity, with its original columns restored."""
-    snap = read_layer(spark, silver_path(root, entity))
-    latest = snap.agg(F.max(F.struct("year", "month", "day")).alias("_s")).select("_s.*")
-    kept = snap.join(F.broadcast(latest), ["year", "month", "day"], "left_semi").drop("year", "month", "day")
-    return kept.withColumnsRenamed({"_arrival_year": "year", "_arrival_month": "month", "_arrival_day": "day"})
+    """The latest silver snapshot of an entity, with its original columns restored; older ones are not read."""
+    snapshot = spark.read.parquet(latest_day_folder(spark, silver_path(root, entity))).drop("year", "month", "day")
+    return snapshot.withColumnsRenamed({"_arrival_year": "year", "_arrival_month": "month", "_arrival_day": "day"})
 
 
 def write_gold(df: DataFrame, root: str, table: str, partitions: Sequence[str] = ("year", "month")) -> None:

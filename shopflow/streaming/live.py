@@ -15,7 +15,8 @@ partition), and the daily totals resolve the earliest version per order across
 micro-batches on read. Lateness follows an event-time watermark of three
 days: a micro-batch drops rows whose order time is more than three days older
 than the latest order time of the earlier micro-batches, which the stream
-keeps in its own small state table.
+keeps in its own small state table. An order dated after its own ingestion
+counts there with its ingestion time, so a date in the future cuts nothing.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from shopflow.sources.tables import path_exists
 from shopflow.streaming.sources import stream_table
 
 EPOCH = "_epoch"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 VERSION = ["_ingestion_timestamp", "_batch_id", "_record_index"]
 
 
@@ -39,7 +41,7 @@ VERSION = ["_ingestion_timestamp", "_batch_id", "_record_index"]
 # Live funnel
 
 
-def live_funnel_frame(events: DataFrame, rsd: float = 0.02) -> DataFrame:
+def live_funnel_frame(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """The funnel aggregate over an event stream (or a batch frame of events)."""
     ts = parse_time(F.col("event_timestamp"))
     counted = (
@@ -54,19 +56,27 @@ def live_funnel_frame(events: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def run_live_funnel(spark: SparkSession, source: str, out_path: str, checkpoint: str) -> None:
-    """Consume the clickstream available in ``source`` and keep ``out_path`` current."""
+    """Consume the clickstream available in ``source`` and keep ``out_path`` current.
+
+    The event ids seen so far are kept on disk (RocksDB), not in executor memory.
+    """
 
     def publish(result: DataFrame, epoch_id: int) -> None:
         result.write.mode("overwrite").parquet(out_path)
 
-    query = (
-        live_funnel_frame(stream_table(spark, source))
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (
+            live_funnel_frame(stream_table(spark, source))
+            .writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(_STATE_STORE, before)
     query.awaitTermination()
 
 
@@ -106,7 +116,8 @@ def write_first_versions(
     epoch = F.lit(int(epoch_id)).cast("bigint")
     layers.write_partitioned(firsts.withColumn(EPOCH, epoch), f"{root}/first_versions", [EPOCH])
     # The batch's latest order time advances the watermark for later batches.
-    mark = valid.agg(F.max("order_ts").alias("max_order_ts")).withColumn(EPOCH, epoch)
+    reached = F.least("order_ts", parse_time(F.col("_ingestion_timestamp")))
+    mark = valid.agg(F.max(reached).alias("max_order_ts")).withColumn(EPOCH, epoch)
     layers.write_partitioned(mark, marks, [EPOCH])
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from shopflow.operators import cleaning, marts
 from shopflow.operators import entity_reports as er
@@ -267,3 +269,57 @@ def test_orphan_counts_empty_child(spark):
     parent = spark.createDataFrame([("C1",)], "customer_id string")
     (row,) = quality.orphan_counts(child, parent, "customer_id").collect()
     assert row["orphans"] == 0
+
+
+def test_a_hot_customer_is_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+
+    n = 120_000
+    orders = spark.range(0, n, 1, 8).select(
+        F.concat(F.lit("O"), "id").alias("order_id"),
+        F.when(F.col("id") % 3 == 0, "C0").otherwise(F.concat(F.lit("C"), F.col("id") % 5000)).alias("customer_id"),
+        F.concat(F.lit("P"), F.col("id") % 500).alias("product_id"),
+        F.lit("2025-06-01").cast("timestamp_ntz").alias("order_date"),
+        F.lit(2).alias("quantity"), F.lit(5.0).alias("shipping_cost"), F.rand(1).alias("total_amount"),
+    )
+    def latest(rows, key):
+        # As cleaned tables are: deduplicated by a window, and so already partitioned by their key.
+        return rows.withColumn("n", F.row_number().over(Window.partitionBy(key).orderBy("id"))).where("n = 1").drop("n", "id")
+
+    active = F.lit(True).alias("is_active")
+    customers = latest(spark.range(5000).select("id", F.concat(F.lit("C"), "id").alias("customer_id"), F.lit("CA").alias("state"), active), "customer_id")
+    products = latest(
+        spark.range(500).select("id", F.concat(F.lit("P"), "id").alias("product_id"), F.lit("toys").alias("category"), F.lit(10.0).alias("current_price"), active),
+        "product_id",
+    )
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        sales = marts.daily_sales_by_dimension(orders, products, customers)
+        assert [r["orders"] for r in sales.collect()] == [n]
+        priced = marts.price_orders(orders, customers, products)
+        assert len(priced.collect()) == n
+        for result in (sales, priced):
+            assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_unit_price_is_derived_for_a_feed_without_it(spark):
+    rows = [("O1", 3, 10.0), ("O2", 2, 0.0), ("O3", 1, None), ("O4", 1, float("nan"))]
+    feed = spark.createDataFrame(rows, "order_id string, quantity long, subtotal double").select(
+        "*", F.lit(1.0).alias("total_amount"), F.lit("2025-06-01").alias("order_date"), F.lit("C1").alias("customer_id"),
+        F.lit("P1").alias("product_id"), F.lit("pending").alias("status"), F.lit("2025-06-01T00:00:00").alias("_ingestion_timestamp"),
+        F.lit(1).alias("_batch_id"), F.lit(1).alias("_record_index"),
+    )
+    cleaned = cleaning.clean_orders(feed)
+    assert cleaned.columns[1:4] == ["quantity", "unit_price", "subtotal"]
+    assert {r["order_id"]: r["unit_price"] for r in cleaned.collect()} == {"O1": 3.33, "O2": 0.0, "O3": None, "O4": None}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import glob
 import os
 
@@ -140,3 +141,35 @@ def test_checkpoint_root_is_required_on_a_cluster():
         checkpoint_root(_ClusterSession({"spark.master": "spark://head:7077"}))
     shared = _ClusterSession({"spark.master": "yarn", "spark.checkpoint.dir": "hdfs://nn/shared/checkpoints/"})
     assert checkpoint_root(shared) == "hdfs://nn/shared/checkpoints"
+
+
+def test_silver_reads_one_snapshot_and_an_empty_rerun_replaces_it(spark, scratch):
+    first, second = dt.date(2025, 9, 30), dt.date(2025, 10, 2)
+    rows = spark.createDataFrame([("O1", 2024), ("O2", 2024)], "order_id string, year int")
+    assert layers.write_silver(rows.limit(1), scratch, "order", first) == 1
+    assert layers.write_silver(rows, scratch, "order", second) == 2
+    latest = layers.read_silver(spark, scratch, "order")
+    assert sorted(map(tuple, latest.collect())) == [("O1", 2024), ("O2", 2024)]
+    assert all("month=10/day=2" in f for f in latest.inputFiles())
+    assert layers.write_silver(rows.where("false"), scratch, "order", second) == 0
+    assert layers.read_silver(spark, scratch, "order").count() == 0
+
+
+def test_inventory_has_a_row_for_an_empty_table(spark, scratch):
+    rows = spark.createDataFrame([], "order_id string, year int, month int, day int")
+    layers.write_partitioned(rows, layers.bronze_path(scratch, "order"), ["year", "month", "day"])
+    layers.write_silver(rows, scratch, "order", dt.date(2025, 9, 30))
+    got = {r["layer"]: (r["files"], r["total_rows"], r["is_empty"]) for r in jobs.inventory(spark, scratch).collect()}
+    assert got == {"bronze": (0, 0, True), "silver": (1, 0, True)}
+
+
+def test_register_never_drops_a_managed_table(spark, scratch):
+    layers.write_gold(spark.createDataFrame([(1, 2025, 9)], "a int, year int, month int"), scratch, "conversion_funnel")
+    spark.sql("DROP TABLE IF EXISTS conversion_funnel")
+    spark.range(3).write.saveAsTable("conversion_funnel")
+    try:
+        with pytest.raises(ValueError, match="managed"):
+            jobs.register(spark, scratch)
+        assert spark.table("conversion_funnel").count() == 3
+    finally:
+        spark.sql("DROP TABLE conversion_funnel")

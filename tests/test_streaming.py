@@ -111,3 +111,17 @@ def test_ingest_stream_matches_batch(spark, small_dir, scratch):
     batch_root = os.path.join(scratch, "batch")
     ingest_files(spark, spark.read.parquet(path), batch_root)
     assert _rows(written_counts(spark, root)) == _rows(written_counts(spark, batch_root))
+
+
+def test_daily_sales_drop_late_orders_but_no_future_date_drops_others(spark, scratch):
+    def batch(*orders):
+        rows = [(f"O{day}", day, 10.0, 1, "2025-06-10T00:00:00", 1, i) for i, day in enumerate(orders)]
+        return spark.createDataFrame(
+            rows, "order_id string, order_date string, total_amount double, quantity long, "
+            "_ingestion_timestamp string, _batch_id long, _record_index int",
+        )
+
+    live.write_first_versions(batch("2025-06-09", "2026-03-01"), 0, scratch)
+    live.write_first_versions(batch("2025-06-08", "2025-06-05"), 1, scratch)
+    days = {str(r["order_date"]) for r in live.resolve_daily_sales(spark, scratch).collect()}
+    assert days == {"2025-06-08", "2025-06-09", "2026-03-01"}
