@@ -38,8 +38,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 def tokenise(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts, and decode them again to show that nothing was lost."""
-    vocabulary = bpe.default_tokenizer()
-    encoded = bpe.decode_ids(bpe.encode_texts(documents.select("doc_id", "source", "lang", "text"), vocabulary), vocabulary)
+    encoded = bpe.encode_and_decode(documents.select("doc_id", "source", "lang", "text"), bpe.default_tokenizer())
     return encoded.select(
         "doc_id", "source", "lang", "token_ids", F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("lossless")
     )

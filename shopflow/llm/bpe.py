@@ -40,14 +40,12 @@ def split_words(text: str) -> list[str]:
 
 
 class Vocabulary:
-    """Tokens, merges and special tokens of a byte-level BPE tokenizer file."""
+    """Tokens, merges and special tokens of a byte-level BPE tokenizer, from its file's content."""
 
-    def __init__(self, path: str):
-        with open(path, "rb") as file:
-            content = file.read()
-        spec, self.digest = json.loads(content), hashlib.sha256(content).hexdigest()
+    def __init__(self, content: bytes):
+        spec = json.loads(content)
         if spec["model"]["type"] != "BPE" or spec["decoder"]["type"] != "ByteLevel":
-            raise ValueError(f"{path} is not a byte-level BPE tokenizer")
+            raise ValueError("not a byte-level BPE tokenizer")
         letters = _byte_letters()
         as_bytes = lambda token: bytes(letters[x] for x in token)
         self.ids = {as_bytes(token): i for token, i in spec["model"]["vocab"].items()}
@@ -176,8 +174,24 @@ class TextEncoder:
         return text.replace(" ", "\0 ").split("\0")
 
 
-#: Encoders of this process by vocabulary, kept from task to task.
-_ENCODERS: dict[str, TextEncoder] = {}
+#: The encoder of this process by its tokenizer file's digest, kept from task to task.
+_ENCODERS: dict[bytes, TextEncoder] = {}
+
+
+def read_tokenizer(path: str) -> bytes:
+    """Content of a tokenizer file, which travels to the tasks; each process builds its vocabulary from it once."""
+    with open(path, "rb") as file:
+        content = file.read()
+    Vocabulary(content)
+    return content
+
+
+def _encoder(tokenizer: bytes) -> TextEncoder:
+    digest = hashlib.sha256(tokenizer).digest()
+    if digest not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[digest] = TextEncoder(Vocabulary(tokenizer))
+    return _ENCODERS[digest]
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -187,17 +201,14 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     encoded as an empty one, which has no tokens. Other columns pass through;
     a column that is already called ``token_ids`` is replaced.
     """
-    vocabulary = Vocabulary(tokenizer_file)
+    tokenizer = read_tokenizer(tokenizer_file)
     documents = documents.drop(IDS)
     schema = StructType([*documents.schema.fields]).add(IDS, BinaryType())
-    return documents.mapInArrow(lambda batches: _encode(batches, vocabulary), schema)
+    return documents.mapInArrow(lambda batches: _encode(batches, tokenizer), schema)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    encoder = _ENCODERS.get(vocabulary.digest)
-    if encoder is None:
-        _ENCODERS.clear()
-        encoder = _ENCODERS[vocabulary.digest] = TextEncoder(vocabulary)
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer: bytes) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(tokenizer)
     for batch in batches:
         for part in chunks(batch, "text"):
             ids = pa.array(encoder.encode(part.column("text").to_pylist()), pa.binary())
@@ -210,20 +221,29 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, column: str = "decoded")
     Bytes that are no valid UTF-8 become replacement characters; null ids give
     null. Other columns pass through.
     """
-    texts = Vocabulary(tokenizer_file).texts
+    tokenizer = read_tokenizer(tokenizer_file)
     encoded = encoded.drop(column)
     schema = StructType([*encoded.schema.fields]).add(column, StringType())
+    return encoded.mapInArrow(lambda batches: _decode(batches, tokenizer, column), schema)
+
+
+def _decode(batches: Iterator[pa.RecordBatch], tokenizer: bytes, column: str) -> Iterator[pa.RecordBatch]:
+    texts = _encoder(tokenizer).words.vocabulary.texts
+    for batch in batches:
+        for part in chunks(batch, IDS):
+            decoded = [
+                None if ids is None else b"".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+                for ids in part.column(IDS).to_pylist()
+            ]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.string())], names=[*part.schema.names, column])
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, IDS):
-                decoded = [
-                    None if ids is None else b"".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-                    for ids in part.column(IDS).to_pylist()
-                ]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.string())], names=[*part.schema.names, column])
 
-    return encoded.mapInArrow(decode, schema)
+def encode_and_decode(documents: DataFrame, tokenizer_file: str, column: str = "decoded") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python process per task instead of two."""
+    tokenizer = read_tokenizer(tokenizer_file)
+    documents = documents.drop(IDS, column)
+    schema = StructType([*documents.schema.fields]).add(IDS, BinaryType()).add(column, StringType())
+    return documents.mapInArrow(lambda batches: _decode(_encode(batches, tokenizer), tokenizer, column), schema)
 
 
 def default_tokenizer() -> str:
@@ -234,8 +254,7 @@ def default_tokenizer() -> str:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the encoded and again decoded text of every document."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(documents, default_tokenizer()).select("doc_id", IDS)
-    return decode_ids(encoded, default_tokenizer()).select(
+    return encode_and_decode(documents, default_tokenizer()).select(
         "doc_id",
         F.floor(F.octet_length(IDS) / 4).alias("n_tokens"),
         F.sha2(IDS, 256).alias("ids_sha256"),

@@ -121,7 +121,9 @@ def test_encoding_matches_the_tokenizers_library(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(file)
-    for row in bpe.decode_ids(bpe.encode_texts(rows, file), file).collect():
+    both = bpe.encode_and_decode(rows, file).collect()
+    assert both == bpe.decode_ids(bpe.encode_texts(rows, file), file).collect()
+    for row in both:
         assert np.frombuffer(row.token_ids, "<u4").tolist() == plain.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == (row.text or "")
 
