@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,21 +111,29 @@ def validate_dataset(
 # Silver checks
 
 
-def orphan_counts(child: DataFrame, parent: DataFrame, key: str, nullable: bool = False) -> DataFrame:
-    """One row: child rows whose ``key`` matches no parent row.
+def orphan_counts(child: DataFrame, parents: Mapping[str, DataFrame], nullable: bool = False) -> DataFrame:
+    """Per key column of ``child``: rows that match no row of that key's table in ``parents``.
 
-    Null keys are orphans unless ``nullable``. Child keys are counted first
-    (a partial aggregate, so a hot or null key is one row per map task and one
-    row after the shuffle), then joined to the distinct parent keys on the same
-    hash partitioning, and the row counts of unmatched keys are summed.
+    Null keys are orphans unless ``nullable``. The child is read once for all
+    its keys. Key values are counted first (a partial aggregate, so a hot or
+    null key is one row per map task and one row after the shuffle), then
+    joined to the distinct parent keys, and the counts of unmatched values are
+    summed. Columns: column_name, orphans.
     """
-    counted = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    parents = parent.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_matched", F.lit(True))
-    flagged = counted.join(parents, key, "left")
+    keys = F.explode(F.array(*[F.struct(F.lit(k).alias("column_name"), F.col(k).alias("value")) for k in parents]))
+    counted = child.select(keys.alias("_key")).groupBy("_key.column_name", "_key.value").agg(F.count(F.lit(1)).alias("_rows"))
+    known = reduce(
+        DataFrame.unionByName,
+        [p.where(F.col(k).isNotNull()).select(F.lit(k).alias("column_name"), F.col(k).alias("value")).distinct() for k, p in parents.items()],
+    ).withColumn("_matched", F.lit(True))
     orphan = F.col("_matched").isNull()
     if nullable:
-        orphan = orphan & F.col(key).isNotNull()
-    return flagged.agg(F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphans"))
+        orphan = orphan & F.col("value").isNotNull()
+    sums = [F.sum(F.when(orphan & (F.col("column_name") == k), F.col("_rows"))) for k in parents]
+    counts = counted.join(known, ["column_name", "value"], "left").agg(
+        *[F.coalesce(x, F.lit(0)).cast("bigint").alias(k) for k, x in zip(parents, sums)]
+    )
+    return _long(counts, list(parents), "column_name", "orphans")
 
 
 def future_dates(df: DataFrame, table_name: str, column: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
@@ -218,13 +227,16 @@ def event_rules(events: DataFrame, id_digits: int = 13) -> dict[str, Column]:
     }
 
 
-def rate_expectation(df: DataFrame, check_name: str, predicate: Column, expected: float, tolerance: float = 5.0) -> DataFrame:
-    """One row: observed share (percent) of rows matching ``predicate`` against ``expected``."""
-    return df.agg((F.avg(F.coalesce(predicate, F.lit(False)).cast("double")) * F.lit(100.0)).alias("observed")).select(
-        F.lit(check_name).alias("check_name"),
-        F.lit(float(expected)).alias("expected"),
-        "observed",
-        F.coalesce(F.abs(F.col("observed") - F.lit(float(expected))) <= tolerance, F.lit(False)).alias("passed"),
+def rate_expectations(df: DataFrame, expected: Mapping[str, tuple[Column, float]], tolerance: float = 5.0) -> DataFrame:
+    """One row per check: the observed share (percent) of rows matching its predicate against the expected one, in one pass."""
+    shares = df.agg(
+        *[(F.avg(F.coalesce(predicate, F.lit(False)).cast("double")) * F.lit(100.0)).alias(name) for name, (predicate, _) in expected.items()]
+    )
+    wanted = F.create_map(*[F.lit(x) for name, (_, share) in expected.items() for x in (name, float(share))])
+    return (
+        _long(shares, list(expected), "check_name", "observed")
+        .select("check_name", F.element_at(wanted, F.col("check_name")).alias("expected"), "observed")
+        .withColumn("passed", F.coalesce(F.abs(F.col("observed") - F.col("expected")) <= tolerance, F.lit(False)))
     )
 
 

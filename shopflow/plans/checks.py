@@ -65,19 +65,13 @@ def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order and event references to customers and products that do not exist."""
     orders, events = silver.clean_orders(spark, data_dir), silver.clean_events(spark, data_dir)
     customers, products = silver.clean_customers(spark, data_dir), silver.clean_products(spark, data_dir)
-    frames = []
-    for child_name, child, nullable in (("orders", orders, False), ("events", events, True)):
-        for key, parent_name, parent in (("customer_id", "customers", customers), ("product_id", "products", products)):
-            frames.append(
-                q.orphan_counts(child, parent, key, nullable).select(
-                    F.lit(child_name).alias("child"),
-                    F.lit(key).alias("column_name"),
-                    F.lit(parent_name).alias("parent"),
-                    "orphans",
-                    (F.col("orphans") == 0).alias("passed"),
-                )
-            )
-    return _union(frames)
+    parents = {"customer_id": customers, "product_id": products}
+    frames = [
+        q.orphan_counts(child, parents, nullable).select(F.lit(name).alias("child"), "column_name", "orphans")
+        for name, child, nullable in (("orders", orders, False), ("events", events, True))
+    ]
+    parent = F.when(F.col("column_name") == "customer_id", "customers").otherwise("products")
+    return _union(frames).select("child", "column_name", parent.alias("parent"), "orphans", (F.col("orphans") == 0).alias("passed"))
 
 
 def profile_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +126,15 @@ def rate_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, events = silver.clean_customers(spark, data_dir), silver.clean_events(spark, data_dir)
     return _union(
         [
-            q.rate_expectation(customers, "active_customers", F.col("is_active") == F.lit(True), 75.0),
-            q.rate_expectation(events, "anonymous_events", F.col("customer_id").isNull(), 20.0),
-            q.rate_expectation(events, "events_without_product", F.col("product_id").isNull(), 30.0),
-            q.rate_expectation(events, "events_without_referrer", F.col("referrer_url").isNull(), 50.0),
+            q.rate_expectations(customers, {"active_customers": (F.col("is_active") == F.lit(True), 75.0)}),
+            q.rate_expectations(
+                events,
+                {
+                    "anonymous_events": (F.col("customer_id").isNull(), 20.0),
+                    "events_without_product": (F.col("product_id").isNull(), 30.0),
+                    "events_without_referrer": (F.col("referrer_url").isNull(), 50.0),
+                },
+            ),
         ]
     )
 

@@ -330,7 +330,7 @@ def _gold_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def export_dashboards(spark: SparkSession, daily: DataFrame, ltv: DataFrame, perf: DataFrame, root: str) -> DataFrame:
-    """Write the four dashboard datasets as quoted CSV; data lines written per dataset."""
+    """Write the four dashboard datasets as quoted CSV, each a folder with one file; data lines written per dataset."""
     datasets = {
         "daily_sales": mr.latest_days(daily, 60),
         "customer_segments": mr.customer_segments(ltv),
@@ -340,7 +340,7 @@ def export_dashboards(spark: SparkSession, daily: DataFrame, ltv: DataFrame, per
     counts = []
     for name, df in datasets.items():
         path = f"{root}/exports/{name}"
-        layers.export_csv(df, path)
+        layers.export_csv(df.coalesce(1), path)  # at most a few hundred rows
         counts.append(
             spark.read.option("header", True).option("multiLine", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("dataset"), F.col("rows").cast("bigint"))

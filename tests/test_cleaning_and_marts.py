@@ -258,7 +258,7 @@ def test_orphan_counts_hot_and_null_keys(spark, nullable, expected):
     keys = ["C1"] * 50 + ["C9", "C9"] + [None] * 3 + ["C2"]
     child = spark.createDataFrame([(k,) for k in keys], "customer_id string")
     parent = spark.createDataFrame([("C1",), ("C2",), ("C2",), (None,)], "customer_id string")
-    (row,) = quality.orphan_counts(child, parent, "customer_id", nullable=nullable).collect()
+    (row,) = quality.orphan_counts(child, {"customer_id": parent}, nullable=nullable).collect()
     assert row["orphans"] == expected
 
 
@@ -267,7 +267,7 @@ def test_orphan_counts_empty_child(spark):
 
     child = spark.createDataFrame([], "customer_id string")
     parent = spark.createDataFrame([("C1",)], "customer_id string")
-    (row,) = quality.orphan_counts(child, parent, "customer_id").collect()
+    (row,) = quality.orphan_counts(child, {"customer_id": parent}).collect()
     assert row["orphans"] == 0
 
 
