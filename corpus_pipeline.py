@@ -20,8 +20,11 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: st
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.group_near_documents(documents)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows without an id stay. Rows that share one go only if none of them stands for its group.
+    """
+    groups = simhash.group_near_documents(documents).groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
     dropped = groups.where("doc_id <> component_id").select("doc_id")
     return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
 

@@ -62,6 +62,8 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
     ``documents`` has ``doc_id`` BIGINT and ``text``; further columns are
     ignored. Returns one row per input row: ``doc_id``, ``fingerprint`` (16
     hexadecimal digits) and ``component_id``, the smallest doc_id reachable.
+    Rows without an id link with nothing and have no component; repeated rows
+    are in the same one.
 
     Two fingerprints that differ in three bits differ in at most one bit in one
     of their halves. For each half the anchors are the words of a perfect code
@@ -72,7 +74,7 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     prints = fingerprints(documents).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    distinct = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     anchored = distinct.mapInArrow(_to_anchors, "anchor long, fingerprint long, id long")
     links = (
         anchored.repartition("anchor").sortWithinPartitions("anchor", "fingerprint").mapInArrow(_compare, "a long, b long")
@@ -81,8 +83,10 @@ def group_near_documents(documents: DataFrame) -> DataFrame:
     labels = distinct.join(groups, "id", "left").select(
         "fingerprint", F.coalesce("component_id", "id").alias("component_id")
     )
-    return prints.join(labels, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    return prints.join(labels, "fingerprint", "left").select(
+        "doc_id",
+        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
     )
 
 

@@ -30,6 +30,8 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     (smallest id reachable by links) and ``kept`` (whether the row stands for
     its component). Vectors that are null, empty, zero or hold null or
     non-finite numbers link with nothing, nor do vectors of unlike length.
+    Rows without an id link with nothing either; they are kept and have no
+    component. Repeated rows count as separate vectors.
 
     Equal vectors are first collapsed to one weighted row. Pivots, spread out
     over a bounded sample, partition the vectors; by the triangle inequality a
@@ -43,7 +45,7 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     vectors = vectors.select("vec_id", "embedding")
     usable = usable_vector(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     copies = (
-        vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")).checkpoint()
+        vectors.where(usable & F.col("vec_id").isNotNull()).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")).checkpoint()
     )
     found = _links_between(copies, threshold).checkpoint()
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
@@ -55,10 +57,9 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     )
     return vectors.join(labelled, "embedding", "left").select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"),
-    )
+        F.when(F.col("vec_id").isNull() | F.col("n_links").isNull(), 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
+        F.when(F.col("vec_id").isNotNull(), F.coalesce("component_id", "vec_id")).alias("component_id"),
+    ).withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id")))
 
 
 def _links_between(copies: DataFrame, threshold: float) -> DataFrame:

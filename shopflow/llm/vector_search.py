@@ -28,8 +28,8 @@ def nearest_by_inner_product(queries: DataFrame, candidates: DataFrame, k: int =
 
     Both tables have ``vec_id`` BIGINT and ``vector`` ARRAY<BIGINT>; further
     columns are ignored. A query never finds its own id. Ties go to the smaller
-    id; fewer candidates give fewer rows; null or empty vectors take no part,
-    and vectors of unlike length are never compared. Repeated candidate rows
+    id; fewer candidates give fewer rows; rows without an id and vectors that are
+    null, empty or hold a null take no part, and vectors of unlike length are never compared. Repeated candidate rows
     count as separate rows, identical repeated queries as one.
 
     Candidates are cut into blocks, and the (much smaller) query blocks travel
@@ -37,8 +37,9 @@ def nearest_by_inner_product(queries: DataFrame, candidates: DataFrame, k: int =
     every inner product from both sides, and exact vectors are read in the
     order of their bounds until the kth result is certain.
     """
-    candidates = candidates.select("vec_id", "vector").where("vec_id is not null and size(vector) > 0")
-    queries = queries.select("vec_id", "vector").where("vec_id is not null and size(vector) > 0").distinct()
+    whole = "vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)"
+    candidates = candidates.select("vec_id", "vector").where(whole)
+    queries = queries.select("vec_id", "vector").where(whole).distinct()
     n_blocks = max(1, -(-candidates.count() // BLOCK_ROWS))
     n_query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
     rows = F.collect_list(F.struct("vec_id", "vector"))

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from shopflow.llm import bpe, language, language_model, mixing, secret_scan, sharding, simhash, url_trust, vector_dedup, vector_search
 
@@ -185,3 +186,21 @@ def test_secrets_are_found_and_hidden(spark, nothing):
     hidden = secret_scan.redact_secrets(table, forest).collect()
     assert len(hidden) == 62 and not any(k in (x.text or "") for x in hidden for k in keys)
     assert secret_scan.find_secrets(nothing, secret_scan.learn_forest(nothing)).count() == 0
+
+
+def test_rows_without_an_id_and_repeated_rows(spark):
+    text = "river stone bright thing other shall with and of the"
+    rows = [(7, text), (7, text), (5, text), (7, "brücke haus straße über mit"), (None, text), (None, "a text of its own"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("fingerprint", F.lit("clash"))
+    groups = simhash.group_near_documents(table)
+    assert sorted((x.doc_id or 0, x.component_id or 0) for x in groups.collect()) == [(0, 0), (0, 0), (0, 0), (5, 5), (7, 5), (7, 5), (7, 7)]
+
+    schema = "vec_id long, embedding array<double>, n string"
+    vectors = [(2, [1.0, 2.0], ""), (2, [1.0, 2.0], ""), (1, [1.0, 2.1], ""), (None, [1.0, 2.0], ""), (None, [-3.0, 1.0], ""), (3, [None, 1.0], "")]
+    linked = vector_dedup.link_near_vectors(spark.createDataFrame(vectors, schema)).collect()
+    assert sorted((x.vec_id or 0, x.n_links, x.component_id or 0, x.kept) for x in linked) == [
+        (0, 0, 0, True), (0, 0, 0, True), (1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 0, 3, True),
+    ]
+    whole = spark.createDataFrame([(1, [1, 2]), (2, [3, 1]), (2, [3, 1]), (3, [None, 9]), (None, [9, 9])], "vec_id long, vector array<long>")
+    found = vector_search.nearest_by_inner_product(whole.where("vec_id = 1"), whole).collect()
+    assert [(x.vec_id, x.score) for x in found] == [(2, 5), (2, 5)]
