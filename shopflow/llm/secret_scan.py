@@ -17,8 +17,11 @@ from shopflow.sources.tables import read_table
 
 #: Runs of characters that keys and tokens are made of.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
-#: Names that credentials are assigned to.
-CREDENTIAL = re.compile(r"""(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential)s?["']?\s*(?::=|[:=])\s*["']?$""")
+#: Names that credentials are assigned to, up to the value.
+_NAMED = r"""(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential)s?["']?\s*(?::=|[:=])\s*"""
+CREDENTIAL = re.compile(_NAMED + r"""["']?$""")
+#: A credential's name and its value of any characters: quoted, or unbroken and without the punctuation that follows it.
+NAMED_VALUE = re.compile(_NAMED + r"""(?:"((?:[^"\\\n]|\\.){6,})"|'((?:[^'\\\n]|\\.){6,})'|["']?([^\s"']{5,}[^\s"'.,;:)\]}>]))""")
 ASSIGNED = re.compile(r"""[\w-]+["']?\s*(?::=|[:=])\s*["']?$""")
 NEARBY = re.compile(r"(?i)token|secret|passw|key|auth|credential|bearer|login")
 CONTEXT = 48
@@ -81,15 +84,27 @@ class Forest:
         return total / len(self.trees)
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate, in order: values assigned to a credential's name, and long runs outside of these assignments."""
+    named = [(x.start(), *x.span(x.lastindex)) for x in NAMED_VALUE.finditer(text)]
+    spans, at = [], 0
+    for name, start, end in [*named, (len(text), len(text), len(text))]:
+        spans += [x.span() for x in CANDIDATE.finditer(text, at, name)]
+        if end > start:
+            spans.append((start, end))
+        at = end
+    return spans
+
+
 def find_candidates(documents: DataFrame, forest: Forest) -> DataFrame:
     """All candidates of ``documents`` (``doc_id``, ``text``): ``doc_id``, ``start``, ``end``, ``features`` and ``chance``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
                 rows = [
-                    (doc_id, x.start(), x.end(), described := describe(text, x.start(), x.end(), forest.dictionary), forest.chance(described))
+                    (doc_id, start, end, described := describe(text, start, end, forest.dictionary), forest.chance(described))
                     for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()) if text
-                    for x in CANDIDATE.finditer(text)
+                    for start, end in candidate_spans(text)
                 ]
                 if rows:
                     types = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.float64())
@@ -164,18 +179,19 @@ def redact_secrets(documents: DataFrame, forest: Forest) -> DataFrame:
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
-                texts = [x and CANDIDATE.sub(_replace(forest), x) for x in part.column("text").to_pylist()]
+                texts = [x and _redact(x, forest) for x in part.column("text").to_pylist()]
                 yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
     return documents.mapInArrow(redact, documents.schema)
 
 
-def _replace(forest: Forest):
-    def replacement(found: re.Match) -> str:
-        features = describe(found.string, found.start(), found.end(), forest.dictionary)
-        return REPLACEMENT if forest.chance(features) >= 0.5 else found[0]
-
-    return replacement
+def _redact(text: str, forest: Forest) -> str:
+    kept, at = [], 0
+    for start, end in candidate_spans(text):
+        if forest.chance(describe(text, start, end, forest.dictionary)) >= 0.5:
+            kept += [text[at:start], REPLACEMENT]
+            at = end
+    return "".join([*kept, text[at:]])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,6 +188,21 @@ def test_secrets_are_found_and_hidden(spark, nothing):
     assert secret_scan.find_secrets(nothing, secret_scan.learn_forest(nothing)).count() == 0
 
 
+def test_short_and_unusual_secrets_are_found_and_hidden(spark):
+    # The keys and passwords are made up for the test.
+    draw = random.Random(4)
+    keys = ["".join(draw.choices("0123456789abcdef", k=40)) for _ in range(60)]
+    rows = [(i, f'river stone token = "{k}" bright {"river" * 4} {draw.randint(10**17, 10**18)}') for i, k in enumerate(keys)]
+    secrets = ["S3cr3t!pass", "p@ss w0rd#1", "x7$Kq2", "Zt9%kk!4Lq", "a1b2c3d4e5f6a7b8c9d0"]
+    text = """password = "S3cr3t!pass" pwd: 'p@ss w0rd#1' and passwd=x7$Kq2, {"db_password":"Zt9%kk!4Lq"} my_api_key=a1b2c3d4e5f6a7b8c9d0."""
+    table = spark.createDataFrame([*rows, (60, text)], "doc_id long, text string")
+    forest = secret_scan.learn_forest(table)
+    found = secret_scan.find_secrets(table.where("doc_id = 60"), forest).orderBy("start").collect()
+    assert [text[x.start : x.end] for x in found] == secrets
+    hidden = secret_scan.redact_secrets(table.where("doc_id = 60"), forest).first().text
+    assert hidden == """password = "[secret]" pwd: '[secret]' and passwd=[secret], {"db_password":"[secret]"} my_api_key=[secret]."""
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     text = "river stone bright thing other shall with and of the"
     rows = [(7, text), (7, text), (5, text), (7, "brücke haus straße über mit"), (None, text), (None, "a text of its own"), (None, None)]
