@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -24,19 +26,36 @@ CREDENTIAL = re.compile(_NAMED + r"""["']?$""")
 NAMED_VALUE = re.compile(_NAMED + r"""(?:"((?:[^"\\\n]|\\.){6,})"|'((?:[^'\\\n]|\\.){6,})'|["']?([^\s"']{5,}[^\s"'.,;:)\]}>]))""")
 ASSIGNED = re.compile(r"""[\w-]+["']?\s*(?::=|[:=])\s*["']?$""")
 NEARBY = re.compile(r"(?i)token|secret|passw|key|auth|credential|bearer|login")
+#: Documented formats of keys, which are secret with or without a name before them: (start, characters that follow, how many at least).
+KEY_FORMATS = (
+    ("AKIA", "A-Z0-9", 16), ("ASIA", "A-Z0-9", 16), ("AIza", "A-Za-z0-9_-", 35), ("ghp_", "A-Za-z0-9", 36), ("gho_", "A-Za-z0-9", 36),
+    ("ghs_", "A-Za-z0-9", 36), ("github_pat_", "A-Za-z0-9_", 40), ("glpat-", "A-Za-z0-9_-", 20), ("xoxb-", "A-Za-z0-9-", 24),
+    ("xoxp-", "A-Za-z0-9-", 24), ("sk_live_", "A-Za-z0-9", 24), ("rk_live_", "A-Za-z0-9", 24), ("npm_", "A-Za-z0-9", 36), ("eyJ", "A-Za-z0-9_.=-", 30),
+)
+KNOWN_KEY = re.compile("(?:.*[^A-Za-z0-9])?(?:" + "|".join(f"{start}[{kind}]{{{size}}}" for start, kind, size in KEY_FORMATS) + ")")
+#: Values that stand in for a secret, refer to one, or repeat one or two characters.
+PLACEHOLDER = re.compile(
+    r"(?i).*(?:example|sample|placeholder|change.?me|dummy|redacted|replace|insert|goes.?here|\byour?(?:\b|_)|x{4}|\*{3})"
+    r"|<[^<>]*>$|\$?\{.*\}$|\[.*\]$|%\w+%$|\$\(?[a-z_]+\)?$|(.{1,2})\1+.?$|(?:none|null|true|false|undefined|required|optional)$"
+)
+#: Paths, addresses and versions.
+LOCATION = re.compile(r"(?:[A-Za-z][\w+.-]*+:/|[.~]{0,2})(?:/[\w.~=-]*+){2,}+$|[vV]?\d+(?:\.\d+){1,3}(?:[.+-][A-Za-z]+\d*(?:\.\d+)*)*$")
 CONTEXT = 48
 #: About so many documents give the labelled findings and the dictionary that the forest learns from.
 SAMPLE_DOCUMENTS = 20_000
 DICTIONARY_WORDS = 5000
 TREES, DEPTH = 20, 6
+#: Generated findings of each kind.
+EXAMPLES = 30
 REPLACEMENT = "[secret]"
 FEATURES = (
     "length", "changes", "digits", "upper", "symbols", "distinct", "dictionary", "slashes", "dots", "credential_before", "assigned", "credential_nearby",
+    "known_key", "placeholder", "location",
 )
 
 
 def describe(text: str, start: int, end: int, dictionary: list[str]) -> list[float]:
-    """Features of one candidate: its length, changes between kinds of characters, dictionary coverage, path marks and neighbouring words."""
+    """Features of one candidate: its length, changes between kinds of characters, dictionary coverage, path marks, neighbouring words and known forms."""
     found, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
     kinds = ["d" if x.isdigit() else "u" if x.isupper() else "l" if x.isalpha() else "s" for x in found]
     size = len(found)
@@ -45,6 +64,7 @@ def describe(text: str, start: int, end: int, dictionary: list[str]) -> list[flo
         *(kinds.count(x) / size for x in "dus"), len(set(found)) / min(size, 64), coverage(found.lower(), dictionary),
         found.count("/") / size, found.count(".") / size,
         float(bool(CREDENTIAL.search(before))), float(bool(ASSIGNED.search(before))), float(bool(NEARBY.search(before + " " + after))),
+        *(float(bool(x.match(found))) for x in (KNOWN_KEY, PLACEHOLDER, LOCATION)),
     ]
 
 
@@ -71,9 +91,7 @@ class Forest:
         self.dictionary, self.trees = dictionary, trees
 
     def chance(self, features: list[float]) -> float:
-        """Mean over the trees of the share of true findings in the leaf; without trees, whether a credential's name stands before."""
-        if not self.trees:
-            return features[FEATURES.index("credential_before")]
+        """Mean over the trees of the share of true findings in the leaf; 0 before training."""
         total = 0.0
         for nodes in self.trees:
             at = 0
@@ -81,7 +99,7 @@ class Forest:
                 feature, threshold, left, right = nodes[at]
                 at = left if features[feature] <= threshold else right
             total += nodes[at][0]
-        return total / len(self.trees)
+        return total / max(len(self.trees), 1)
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
@@ -116,33 +134,75 @@ def find_candidates(documents: DataFrame, forest: Forest) -> DataFrame:
 def label_findings(candidates: DataFrame) -> DataFrame:
     """Label the candidates that speak for themselves, as ``label`` 1 or 0, and drop the others.
 
-    True are values with letters and digits that are assigned to a
-    credential's name. False are, without such a name before them, plain
-    numbers, mere letters that a dictionary largely covers, and paths.
+    The value decides, whatever stands before it: false are placeholders,
+    paths, versions and values that a dictionary largely covers; true are keys
+    of a known format. A name counts only for values without such marks: with
+    a credential's name mixed characters are true, without one plain numbers
+    are false.
     """
     feature = {name: F.col("features")[i] for i, name in enumerate(FEATURES)}
+    false = (feature["placeholder"] == 1) | (feature["location"] == 1) | (feature["dictionary"] > 0.5)
     mixed = (feature["digits"] > 0) & (feature["digits"] + feature["symbols"] < 1)
-    plain = (feature["digits"] + feature["symbols"] == 1) | (feature["digits"] == 0) & (feature["dictionary"] > 0.5) | (feature["slashes"] > 0.05)
+    plain = feature["digits"] + feature["symbols"] == 1
     named = feature["credential_before"] == 1
-    return candidates.withColumn("label", F.when(named & mixed, 1.0).when(~named & plain, 0.0)).where("label is not null")
+    label = F.when(feature["placeholder"] == 1, 0.0).when(feature["known_key"] == 1, 1.0).when(false, 0.0).when(named & mixed, 1.0).when(~named & plain, 0.0)
+    return candidates.withColumn("label", label).where("label is not null")
 
 
-def learn_forest(documents: DataFrame) -> Forest:
-    """Train the forest on labelled findings from a bounded, hash-chosen sample of ``documents``.
+def example_findings(dictionary: list[str]) -> list[tuple[float, list[float]]]:
+    """Labels and features of generated findings, for kinds that a corpus may lack.
 
-    If the sample lacks true or false findings, the forest has no trees and the
-    name before a finding decides.
+    Keys of all known formats, and placeholders, words, paths and versions,
+    each with and without a credential's name before it; and random passwords
+    after such a name.
+    """
+    draw = random.Random(7)
+    letters = string.ascii_letters + string.digits
+    words = dictionary or ["river", "stone", "bright", "other", "service"]
+    some = lambda kinds, least, most: "".join(draw.choices(kinds, k=draw.randint(least, most)))
+    phrase = lambda mark, n: mark.join(draw.choices(words, k=n))
+    found = []
+    for _ in range(EXAMPLES):
+        true = [start + some([x for x in letters + "_-" if re.match(f"[{kind}]", x)], size, size + 4) for start, kind, size in KEY_FORMATS]
+        false = [
+            f"your-{phrase('-', 2)}-here-{draw.randint(1, 999)}", f"<{phrase('_', 2)}>", f"${{{phrase('_', 2).upper()}}}", draw.choice("xX*0") * draw.randint(6, 32),
+            f"example-{some(letters, 4, 12)}", phrase("", 3), phrase("-", 3), phrase(" ", 3), f"/{phrase('/', 4)}.{draw.choice(words)}",
+            f"{draw.randint(0, 20)}.{draw.randint(0, 20)}.{draw.randint(0, 99)}-beta{draw.randint(1, 9)}",
+        ]
+        named = draw.choice(['password = "', "api_key: ", "token=", '"secret": "'])
+        other = draw.choice(["", " ", "see ", "value = ", "Authorization: Bearer "])
+        password = some(letters + "!@#$%^&*", 7, 20)
+        for label, before, value in [*((y, b, x) for y, values in ((1.0, true), (0.0, false)) for x in values for b in (named, other)), (1.0, named, password)]:
+            found.append((label, describe(before + value, len(before), len(before + value), dictionary)))
+    return found
+
+
+def describe_labelled(labelled: DataFrame, dictionary: list[str]) -> DataFrame:
+    """``label`` and ``features`` of findings that people have judged (``text``, ``start``, ``end``, ``label``)."""
+    features = F.udf(lambda text, start, end: describe(text, start, end, dictionary), "array<double>")
+    return labelled.where("end > start and label is not null").select(F.col("label").cast("double").alias("label"), features("text", "start", "end").alias("features"))
+
+
+def learn_forest(documents: DataFrame, labelled: DataFrame | None = None) -> Forest:
+    """Train the forest on labelled findings from a bounded, hash-chosen sample of ``documents``, and on generated ones.
+
+    A table of ``labelled`` findings (``text``, ``start`` and ``end`` in it, and
+    ``label`` 1 or 0) takes the place of the labels that are derived here.
     """
     share = SAMPLE_DOCUMENTS / max(documents.count(), 1)
     sample = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < share)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b(\p{L}{3,12})\b"), F.lit(1))).alias("word")
     common = sample.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
     forest = Forest(sorted(x.word for x in common.collect()), [])
-    findings = label_findings(find_candidates(sample, forest)).select("label", array_to_vector("features").alias("features")).cache()
+    if labelled is None:
+        findings = label_findings(find_candidates(sample, forest)).select("label", "features")
+    else:
+        findings = describe_labelled(labelled, forest.dictionary)
+    examples = documents.sparkSession.createDataFrame(example_findings(forest.dictionary), "label double, features array<double>")
+    findings = findings.unionByName(examples).select("label", array_to_vector("features").alias("features")).cache()
     try:
-        if findings.select("label").distinct().count() == 2:
-            trainer = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="sqrt")
-            forest.trees = [_tree_nodes(x) for x in trainer.fit(findings).trees]
+        trainer = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="sqrt")
+        forest.trees = [_tree_nodes(x) for x in trainer.fit(findings).trees]
     finally:
         findings.unpersist()
     return forest

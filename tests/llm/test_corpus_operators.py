@@ -203,6 +203,22 @@ def test_short_and_unusual_secrets_are_found_and_hidden(spark):
     assert hidden == """password = "[secret]" pwd: '[secret]' and passwd=[secret], {"db_password":"[secret]"} my_api_key=[secret]."""
 
 
+def test_the_value_outweighs_the_name_before_it(spark):
+    # The keys are made up for the test.
+    draw = random.Random(6)
+    some = lambda kinds, n: "".join(draw.choices(kinds, k=n))
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    rows = [(i, f'river stone token = "{some("0123456789abcdef", 40)}" bright {"river" * 4} {draw.randint(10**17, 10**18)}') for i in range(60)]
+    keys = ["AKIA" + some("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16), "ghp_" + some(letters, 36), f"eyJ{some(letters, 20)}.eyJ{some(letters, 40)}.{some(letters, 43)}"]
+    text = f'api_key = "your-key-goes-here-123" river {keys[0]} stone {keys[1]} Bearer {keys[2]} secret: /river/stone/bright.pem password="xxxxxxxx" token=${{TOKEN}}'
+    table = spark.createDataFrame([*rows, (60, text)], "doc_id long, text string")
+    found = secret_scan.find_secrets(table.where("doc_id = 60"), secret_scan.learn_forest(table)).orderBy("start").collect()
+    assert [text[x.start : x.end] for x in found] == keys
+    # Judged findings take the place of derived labels: here people hold long keys after "token" for harmless.
+    judged = spark.createDataFrame([(x, x.index('"') + 1, x.index('"') + 41, 0) for _, x in rows] * 5, "text string, start int, end int, label int")
+    assert secret_scan.find_secrets(table.where("doc_id < 60"), secret_scan.learn_forest(table, judged)).count() == 0
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     text = "river stone bright thing other shall with and of the"
     rows = [(7, text), (7, text), (5, text), (7, "brücke haus straße über mit"), (None, text), (None, "a text of its own"), (None, None)]
