@@ -7,11 +7,13 @@ import re
 import string
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.batches import chunks
@@ -41,8 +43,9 @@ PLACEHOLDER = re.compile(
 #: Paths, addresses and versions.
 LOCATION = re.compile(r"(?:[A-Za-z][\w+.-]*+:/|[.~]{0,2})(?:/[\w.~=-]*+){2,}+$|[vV]?\d+(?:\.\d+){1,3}(?:[.+-][A-Za-z]+\d*(?:\.\d+)*)*$")
 CONTEXT = 48
-#: About so many documents give the labelled findings and the dictionary that the forest learns from.
-SAMPLE_DOCUMENTS = 20_000
+#: The forest learns from about so many findings of each label.
+LABELLED_FINDINGS = 20_000
+#: The dictionary has so many of the most frequent words of each language.
 DICTIONARY_WORDS = 5000
 TREES, DEPTH = 20, 6
 #: Generated findings of each kind.
@@ -183,21 +186,38 @@ def describe_labelled(labelled: DataFrame, dictionary: list[str]) -> DataFrame:
     return labelled.where("end > start and label is not null").select(F.col("label").cast("double").alias("label"), features("text", "start", "end").alias("features"))
 
 
+def common_words(documents: DataFrame) -> list[str]:
+    """The most frequent words of each language (``lang``, if there is such a column) in all of ``documents``, sorted."""
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b(\p{L}{3,12})\b"), F.lit(1))).alias("word")
+    counts = documents.select(lang.alias("lang"), word).groupBy("lang", "word").count()
+    # The best of each part first, so that no task sorts all words of a language.
+    for part in (F.pmod(F.xxhash64("word"), F.lit(64)), F.lit(0)):
+        place = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.desc("count"), "word"))
+        counts = counts.withColumn("part", part).withColumn("place", place).where(F.col("place") <= DICTIONARY_WORDS)
+    return sorted(x.word for x in counts.select("word").distinct().collect())
+
+
+def sample_by_label(findings: DataFrame) -> DataFrame:
+    """About ``LABELLED_FINDINGS`` hash-chosen findings of each label, or all if there are fewer."""
+    sizes = {x.label: x["count"] for x in findings.groupBy("label").count().collect()}
+    place = F.pmod(F.xxhash64("doc_id", "start", "features"), F.lit(1 << 30)) / (1 << 30)
+    chosen = [(F.col("label") == label) & (place < LABELLED_FINDINGS / size) for label, size in sizes.items()]
+    return findings.where(reduce(or_, chosen, F.lit(False)))
+
+
 def learn_forest(documents: DataFrame, labelled: DataFrame | None = None) -> Forest:
-    """Train the forest on labelled findings from a bounded, hash-chosen sample of ``documents``, and on generated ones.
+    """Train the forest on labelled findings from all of ``documents``, a bounded number of each label, and on generated ones.
 
     A table of ``labelled`` findings (``text``, ``start`` and ``end`` in it, and
     ``label`` 1 or 0) takes the place of the labels that are derived here.
     """
-    share = SAMPLE_DOCUMENTS / max(documents.count(), 1)
-    sample = documents.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < share)
-    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b(\p{L}{3,12})\b"), F.lit(1))).alias("word")
-    common = sample.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
-    forest = Forest(sorted(x.word for x in common.collect()), [])
+    forest = Forest(common_words(documents), [])
     if labelled is None:
-        findings = label_findings(find_candidates(sample, forest)).select("label", "features")
+        every = label_findings(find_candidates(documents, forest)).select("doc_id", "start", "label", "features").cache()
+        findings = sample_by_label(every).select("label", "features")
     else:
-        findings = describe_labelled(labelled, forest.dictionary)
+        every = findings = describe_labelled(labelled, forest.dictionary).cache()
     examples = documents.sparkSession.createDataFrame(example_findings(forest.dictionary), "label double, features array<double>")
     findings = findings.unionByName(examples).select("label", array_to_vector("features").alias("features")).cache()
     try:
@@ -205,6 +225,7 @@ def learn_forest(documents: DataFrame, labelled: DataFrame | None = None) -> For
         forest.trees = [_tree_nodes(x) for x in trainer.fit(findings).trees]
     finally:
         findings.unpersist()
+        every.unpersist()
     return forest
 
 
@@ -256,5 +277,5 @@ def _redact(text: str, forest: Forest) -> str:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in all documents."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return find_secrets(documents, learn_forest(documents))

@@ -219,6 +219,22 @@ def test_the_value_outweighs_the_name_before_it(spark):
     assert secret_scan.find_secrets(table.where("doc_id < 60"), secret_scan.learn_forest(table, judged)).count() == 0
 
 
+def test_rare_secrets_and_languages_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "LABELLED_FINDINGS", 20)
+    monkeypatch.setattr(secret_scan, "DICTIONARY_WORDS", 2)
+    # One text in 1000 holds a key, which is made up for the test.
+    rows = [(i, f"river river stone stone bright {10**17 + i}", "en") for i in range(2997)]
+    rows += [(3000 + i, f'brücke straße token = "{i}0b45435718dcc700c184a7e303cdc64c6a8f7f"', "de") for i in range(3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    dictionary = secret_scan.common_words(table)
+    assert dictionary == ["brücke", "river", "stone", "straße"]
+    every = secret_scan.label_findings(secret_scan.find_candidates(table, secret_scan.Forest(dictionary, [])))
+    sizes = {x.label: x["count"] for x in secret_scan.sample_by_label(every).groupBy("label").count().collect()}
+    assert sizes[1.0] == 3 and 5 <= sizes[0.0] <= 45
+    found = secret_scan.find_secrets(table, secret_scan.learn_forest(table)).collect()
+    assert sorted(x.doc_id for x in found) == [3000, 3001, 3002]
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     text = "river stone bright thing other shall with and of the"
     rows = [(7, text), (7, text), (5, text), (7, "brücke haus straße über mit"), (None, text), (None, "a text of its own"), (None, None)]
