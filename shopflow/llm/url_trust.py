@@ -20,8 +20,16 @@ DAMPING = 0.85
 STEPS = 12
 #: Steps between two cuts of the plan.
 CUT = 4
-#: A host is blocked if distrust outweighs trust by more than this.
-MARGIN = 0.0
+#: Domains under which unrelated sites live: those of hosting services, and second levels such as co.uk.
+SHARED_SUFFIXES = tuple("""
+    github.io gitlab.io blogspot.com wordpress.com tumblr.com substack.com weebly.com wixsite.com livejournal.com typepad.com over-blog.com
+    herokuapp.com netlify.app vercel.app pages.dev workers.dev web.app firebaseapp.com appspot.com azurewebsites.net cloudfront.net
+    amazonaws.com s3.amazonaws.com fly.dev onrender.com surge.sh glitch.me neocities.org readthedocs.io myshopify.com
+    altervista.org free.fr jimdo.com jimdofree.com webnode.com ucoz.ru narod.ru eu.org uk.com us.com de.com
+""".split())
+_SECOND_LEVEL = r"^(?:ac|asso|co|com|edu|gen|go|gob|gouv|gov|gv|info|ltd|me|mil|ne|net|nhs|nom|or|org|plc|sch|web)\.[a-z]{2}$"
+#: So many trusted hosts have to receive distrust before they tell how much of it is harmless.
+MARGIN_HOSTS = 3
 _LINKS = r"""(?i)\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -45,11 +53,13 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return F.coalesce(*fits)
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
+def host_edges(pages: DataFrame, shared=SHARED_SUFFIXES) -> DataFrame:
     """Distinct edges ``source`` to ``target`` between hosts.
 
     Pages (``host``, ``html``) vouch for the hosts that they link to, and a
-    host and its parent domain vouch for each other.
+    host and its parent domain vouch for each other, up to the registered
+    domain: never through a suffix that unrelated sites share, nor between
+    numeric addresses.
     """
     linked = F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKS), F.lit(1))))
     links = pages.select(F.col("host").alias("source"), linked.alias("target")).select(
@@ -61,7 +71,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
     chain = F.explode(F.filter(F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), ".")), lambda x: x.contains(".")))
     parents = hosts.select(chain.alias("child")).distinct().select(
         "child", F.regexp_extract("child", r"^[^.]*\.(.*\..*)$", 1).alias("parent")
-    ).where("parent <> ''")
+    ).where((F.col("parent") != "") & ~F.col("parent").isin(*shared) & ~F.col("parent").rlike(_SECOND_LEVEL) & ~F.col("parent").rlike(r"^[\d.]+(?::\d+)?$"))
     both = F.inline(F.array(
         F.struct(F.col("child").alias("source"), F.col("parent").alias("target")),
         F.struct(F.col("parent").alias("source"), F.col("child").alias("target")),
@@ -99,25 +109,50 @@ def host_trust(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return rank.groupBy("host").agg(value("trust"), value("distrust"))
 
 
-def judge_pages(pages: DataFrame, rules=RULES) -> DataFrame:
+def block_margin(trust: DataFrame, seeds: DataFrame) -> float:
+    """By how much distrust has to outweigh trust for a host without rules to be blocked; 0 at least.
+
+    Seed hosts are judged by what others pass to them, as hosts without rules
+    are. The margin is the one with the fewest wrong verdicts on their pages,
+    where allowed and blocked pages weigh the same in total.
+    """
+    total = seeds.agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")).first()
+    allowed, blocked = max(total.allowed or 0, 1), max(total.blocked or 0, 1)
+    own = (1 - DAMPING) * (F.col("blocked") / blocked - F.col("allowed") / allowed)
+    excess = F.col("distrust") - F.col("trust") - own
+    bins = seeds.join(trust, "host").select(excess.alias("excess"), "allowed", "blocked").where("excess > 1e-12").groupBy(
+        F.floor(F.log2("excess") * 4).alias("bin")
+    ).agg((F.sum("allowed") / allowed - F.sum("blocked") / blocked).alias("gain"), F.count_if(F.col("allowed") > 0).alias("trusted")).orderBy("bin").collect()
+    best = gain = margin = 0.0
+    trusted = 0
+    for row in bins:
+        gain += row.gain
+        trusted += row.trusted
+        if trusted >= MARGIN_HOSTS and gain > best + 1e-9:
+            best, margin = gain, 2 ** ((row.bin + 1) / 4)
+    return margin
+
+
+def judge_pages(pages: DataFrame, rules=RULES, shared=SHARED_SUFFIXES) -> DataFrame:
     """Allow or block every page.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; further columns are
     ignored. Returns per row ``page_id``, ``host``, ``path``, ``rule`` (null if
     none fits), ``verdict``, ``trust`` and ``distrust``. A page without a rule
-    follows its host: blocked if more distrust than trust reaches it. Pages
-    without a host, and hosts that nothing reaches, are allowed.
+    follows its host: blocked if distrust outweighs trust by more than
+    ``block_margin``. Pages without a host, and hosts that nothing reaches, are
+    allowed. ``shared`` lists domains whose subdomains are unrelated sites.
     """
     checkpoint_root(pages.sparkSession)
     host = url_host(F.col("url"))
-    edges = host_edges(pages.select(host.alias("host"), "html"))
+    edges = host_edges(pages.select(host.alias("host"), "html"), shared)
     judged = pages.select("page_id", host.alias("host"), url_path(F.col("url")).alias("path")).withColumn(
         "match", matching_rule(F.col("host"), F.col("path"), rules)
     )
     count = lambda verdict: F.count(F.when(F.col("match.verdict") == verdict, 1))
-    seeds = judged.where("match is not null").groupBy("host").agg(count("allow").alias("allowed"), count("block").alias("blocked"))
+    seeds = judged.where("match is not null").groupBy("host").agg(count("allow").alias("allowed"), count("block").alias("blocked")).checkpoint()
     trust = host_trust(edges, seeds)
-    by_host = F.when(F.col("distrust") - F.col("trust") > MARGIN, "block").otherwise("allow")
+    by_host = F.when(F.col("distrust") - F.col("trust") > block_margin(trust, seeds), "block").otherwise("allow")
     return judged.join(trust, "host", "left").select(
         "page_id", "host", "path", "match.rule", F.coalesce("match.verdict", by_host).alias("verdict"), "trust", "distrust"
     )

@@ -173,6 +173,21 @@ def test_pages_follow_rules_and_links(spark):
     assert (got[3].path, got[3].rule, got[7].host) == ("/y", None, "")
 
 
+def test_distrust_stays_within_a_site(spark):
+    link = '<a href="http://{}/">'
+    rules = [("block", "bad.co.uk", "/"), ("block", "bad.github.io", "/"), ("block", "a.site.org", "/")]
+    urls = ["bad.co.uk", "good.co.uk", "bad.github.io", "good.github.io", "a.site.org", "b.site.org"]
+    schema = "page_id long, url string, html string"
+    pages = spark.createDataFrame([(i, f"http://{x}/", "") for i, x in enumerate(urls)], schema)
+    got = {x.host: x.verdict for x in url_trust.judge_pages(pages, rules).collect()}
+    assert [got[x] for x in urls] == ["block", "allow", "block", "allow", "block", "block"]
+    # Trusted hosts that link to a blocked one show that such a link alone is no ground to block.
+    hosts = [*(f"trusted{i}.com" for i in range(4)), "other.info"]
+    pages = spark.createDataFrame([(i, f"http://{x}/", link.format("bad.co.uk")) for i, x in enumerate(hosts)] + [(9, "http://bad.co.uk/", "")], schema)
+    got = {x.host: x.verdict for x in url_trust.judge_pages(pages, [("allow", "com", "/"), *rules]).collect()}
+    assert got["other.info"] == "allow" and got["bad.co.uk"] == "block"
+
+
 def test_secrets_are_found_and_hidden(spark, nothing):
     # The keys are random text made up for the test.
     draw = random.Random(9)
