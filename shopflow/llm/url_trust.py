@@ -17,9 +17,10 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 DAMPING = 0.85
-STEPS = 12
-#: Steps between two cuts of the plan.
-CUT = 4
+#: The ranks are settled once they change by less than this in total.
+TOLERANCE = 1e-6
+#: Steps between two cuts of the plan, each with a test of the change since the last one.
+CUT = 8
 #: Domains under which unrelated sites live: those of hosting services, and second levels such as co.uk.
 SHARED_SUFFIXES = tuple("""
     github.io gitlab.io blogspot.com wordpress.com tumblr.com substack.com weebly.com wixsite.com livejournal.com typepad.com over-blog.com
@@ -84,7 +85,7 @@ def host_trust(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``seeds`` has ``host``, ``allowed`` and ``blocked``, the pages by which a
     host counts as a trusted or a blocked seed. Both values are personalised
-    PageRanks that start from, and return to, their seeds.
+    PageRanks that start from, and return to, their seeds, and spread until they settle.
     """
     flows = edges.select(F.inline(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to")),
@@ -98,13 +99,16 @@ def host_trust(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     ))).where("value > 0")
     totals = start.groupBy("kind").agg(F.sum("value").alias("total"))
     start = start.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("value") / F.col("total")).alias("value")).checkpoint()
-    rank = start
-    for step in range(1, STEPS + 1):
-        moved = rank.join(flows, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("value") * F.col("share")).alias("value"))
-        back = start.select("kind", "host", (F.col("value") * (1 - DAMPING)).alias("value"))
-        rank = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("value").alias("value"))
-        if step % CUT == 0:
-            rank = rank.checkpoint()
+    back = start.select("kind", "host", (F.col("value") * (1 - DAMPING)).alias("value"))
+    rank, change = start, 1.0
+    while change >= TOLERANCE:
+        last = rank.select("kind", "host", (-F.col("value")).alias("value"))
+        for _ in range(CUT):
+            moved = rank.join(flows, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("value") * F.col("share")).alias("value"))
+            rank = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("value").alias("value"))
+        rank = rank.checkpoint()
+        changes = rank.unionByName(last).groupBy("kind", "host").agg(F.abs(F.sum("value")).alias("change"))
+        change = changes.agg(F.sum("change")).first()[0] or 0.0
     value = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0)).alias(kind)
     return rank.groupBy("host").agg(value("trust"), value("distrust"))
 

@@ -188,6 +188,12 @@ def test_distrust_stays_within_a_site(spark):
     assert got["other.info"] == "allow" and got["bad.co.uk"] == "block"
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    rows = [(i, f"http://host{i}.info/", f'<a href="http://host{i + 1}.info/">') for i in range(20)] + [(20, "http://host20.info/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {x.verdict for x in url_trust.judge_pages(pages, [("block", "host20.info", "/")]).collect()} == {"block"}
+
+
 def test_secrets_are_found_and_hidden(spark, nothing):
     # The keys are random text made up for the test.
     draw = random.Random(9)
