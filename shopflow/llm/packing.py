@@ -22,8 +22,8 @@ from shopflow.sources.tables import read_table
 WINDOW = 2048
 #: The token after each document.
 END_ID = 1
-#: Words whose tokens a task remembers; beyond, it forgets them all and starts again.
-KEPT_WORDS = 300_000
+#: Memory for words whose tokens a task remembers; beyond, it forgets them all and starts again.
+KEPT_BYTES = 200 << 20
 #: Partly filled windows that a task holds; beyond, it fills them up with parts of one another.
 OPEN_WINDOWS = 4096
 
@@ -53,17 +53,21 @@ class WordEncoder:
     """Encodes texts word by word, for a tokenizer that drops white space and never joins words across it."""
 
     def __init__(self, tokenizer: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.known: dict[bytes, bytes] = {}
+        self.kept = 0
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """The tokens of each text as little-endian 32-bit integers; none for null."""
         split = [text.split() if text else [] for text in texts]
-        if len(self.known) > KEPT_WORDS:
+        if self.kept > KEPT_BYTES:
             self.known.clear()
+            self.kept = 0
         new = list(set().union(*split).difference(self.known))
-        encoded = self.tokenizer.encode_batch([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
         self.known.update((word, np.array(x.ids, _ID).tobytes()) for word, x in zip(new, encoded))
+        self.kept += sum(map(len, new)) * 2 + len(new) * 150  # with what Python needs besides for an entry
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 

@@ -35,7 +35,7 @@ def nothing(spark):
 
 
 def test_pieces_are_the_encoded_documents_and_fill_their_windows(documents, nothing, monkeypatch):
-    monkeypatch.setattr(packing, "KEPT_WORDS", 5)
+    monkeypatch.setattr(packing, "KEPT_BYTES", 1000)
     pieces = packing.pack_documents(documents, packing.word_tokenizer()).collect()
     tokenizer = Tokenizer.from_file(packing.word_tokenizer())
     texts, windows = defaultdict(list), defaultdict(list)
