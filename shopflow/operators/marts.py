@@ -300,7 +300,7 @@ def rfm_segments(ltv: DataFrame, approximate: bool = False, accuracy: int = 1000
                 )
             ).alias("_m")
         ).select("_m.measure", "_m.v")
-        quantiles = exact_quantiles(long, "v", QUINTILE_CUTS, group="measure")
+        quantiles = exact_quantiles(long, "v", QUINTILE_CUTS, group="measure", few_groups=True)
         cuts = quantiles.agg(
             *[
                 F.max(F.when((F.col("measure") == prefix) & (F.abs(F.col("p") - F.lit(p)) < 1e-9), F.col("q"))).alias(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.operators.marts import left_join_nullable
 from shopflow.functions import AS_OF, as_of_timestamp, epoch_seconds, money_sum
 from shopflow.operators.cleaning import EVENT_TYPES, ORDER_STATUSES
 from shopflow.operators.marts import money_mean
@@ -111,6 +112,19 @@ def validate_dataset(
 # Silver checks
 
 
+def missing_references(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``missing`` to silver orders: which of ``customer`` and ``product`` does not exist, as an array.
+
+    Ids match exactly; a null id refers to nothing.
+    """
+    missing = []
+    for parent, key in ((customers, "customer_id"), (products, "product_id")):
+        found = f"_{key}_found"
+        orders = left_join_nullable(orders, parent.select(key, F.lit(True).alias(found)), key)
+        missing.append(F.when(F.col(found).isNull(), F.lit(key.removesuffix("_id"))))
+    return orders.withColumn("missing", F.array_compact(F.array(*missing))).drop("_customer_id_found", "_product_id_found")
+
+
 def orphan_counts(child: DataFrame, parents: Mapping[str, DataFrame], nullable: bool = False) -> DataFrame:
     """Per key column of ``child``: rows that match no row of that key's table in ``parents``.
 

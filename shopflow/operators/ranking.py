@@ -103,6 +103,7 @@ def exact_quantiles(
     probabilities: list[float],
     ranges: int | None = None,
     group: str | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Exact quantiles of the non-null ``value`` (per ``group`` when given) with linear
     interpolation between the closest ranks (numpy's default).
@@ -110,7 +111,8 @@ def exact_quantiles(
     One row per (group,) probability: ``p``, ``q``. A group without values
     has no rows. Without a group, the target ranks (one row per probability)
     are broadcast; with one they grow with the groups, so the join is keyed on
-    the group and Spark broadcasts them only when its size check allows.
+    the group and Spark broadcasts them only when its size check allows,
+    unless the caller knows that there are ``few_groups``.
     """
     keys = [group] if group else []
     n = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
@@ -132,7 +134,7 @@ def exact_quantiles(
         cond = (F.col(rank_col) >= F.col("before")) & (F.col(rank_col) < F.col("before") + F.col("cnt"))
         for k in keys:
             cond = cond & (F.col(k) == F.col(f"_t_{k}"))
-        if not keys:
+        if few_groups or not keys:
             t = F.broadcast(t)
         return pos.join(t, cond).select(*keys, "p", F.col("value").cast("double").alias(alias))
 

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import AS_OF
-from shopflow.operators import cleaning, marts
+from shopflow.operators import cleaning, marts, quality
 from shopflow.operators import mart_reports as mr
 from shopflow.plans import checks
 from shopflow.session import new_workspace
 from shopflow.sources import layers
+from shopflow.sources.published import publish, published_folder
 from shopflow.sources.tables import ENTITY_FOLDERS, RECORD_TABLES, path_exists, read_layer, read_table
 
 _LOG = logging.getLogger(__name__)
@@ -98,6 +99,30 @@ def clean_to_silver(
     return base.select(*cleaning.cleaning_summary_columns())
 
 
+def publish_validated_orders(orders: DataFrame, customers: DataFrame, products: DataFrame, store: str) -> None:
+    """Publish silver orders whose customer and product exist as ``valid``, the others as ``set_aside`` with what is missing.
+
+    One pass writes both tables, and they are replaced together.
+    """
+    checked = quality.missing_references(orders, customers, products)
+    table = F.when(F.size("missing") == 0, F.lit("valid")).otherwise(F.lit("set_aside"))
+    publish(orders.sparkSession, store, lambda folder: checked.withColumn("table", table).write.partitionBy("table").parquet(folder))
+
+
+def read_validated_orders(spark: SparkSession, store: str, valid: bool = True) -> DataFrame:
+    """The current valid orders, or those set aside."""
+    checked = spark.read.parquet(published_folder(spark, store)).where(F.col("table") == ("valid" if valid else "set_aside")).drop("table")
+    return checked.drop("missing") if valid else checked
+
+
+def validated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the orders whose customer and product exist, and set the others aside for repair; the valid ones."""
+    store = f"{new_workspace(spark, 'validated_orders')}/silver/orders_validated"
+    entities = [_CLEANERS[x](read_table(spark, data_dir, RECORD_TABLES[x])) for x in ("order", "customer", "product")]
+    publish_validated_orders(*entities, store)
+    return read_validated_orders(spark, store)
+
+
 def bronze_to_silver_at(spark: SparkSession, data_dir: str, root: str, run_date: _dt.date = RUN_DATE) -> DataFrame:
     sources = {entity: read_table(spark, data_dir, table) for entity, table in RECORD_TABLES.items()}
     return clean_to_silver(spark, sources, root, run_date)
@@ -228,9 +253,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, root: str, run_date: _dt.d
         spark.table("customer_lifetime_value").drop("year", "month"),
         spark.table("product_performance").drop("year", "month"),
     )
-    from shopflow.operators.quality import enforce_gate
-
-    return enforce_gate(gate)
+    return quality.enforce_gate(gate)
 
 
 def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

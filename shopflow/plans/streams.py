@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.plans.ingestion import written_counts
 from shopflow.session import new_workspace
+from shopflow.sources.published import published_folder
 from shopflow.sources.tables import RECORD_TABLES
 from shopflow.streaming import ingest, live, upserts
 
@@ -53,3 +54,18 @@ def stream_ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "stream_ingest_landing")
     ingest.run_ingest_stream(spark, _source(data_dir, "landing_files"), root, f"{root}/_checkpoint")
     return written_counts(spark, root)
+
+
+def stream_ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of failed landing files per arrival hour, watched by a checkpointed stream."""
+    root = new_workspace(spark, "stream_ingest_alerts")
+    ingest.run_ingest_alerts(spark, _source(data_dir, "landing_files"), f"{root}/alerts", f"{root}/_checkpoint")
+    return spark.read.parquet(published_folder(spark, f"{root}/alerts"))
+
+
+def compact_silver_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order and event streams, then merge the versions they stored; rows per entity."""
+    root = new_workspace(spark, "compact_silver_changes")
+    for entity in upserts.UPSERT_SPECS:
+        upserts.run_upsert_stream(spark, _source(data_dir, RECORD_TABLES[entity]), entity, root, f"{root}/_checkpoint_{entity}")
+    return upserts.compact_silver(spark, root)

@@ -41,7 +41,8 @@ def read_layer(spark: SparkSession, path: str, merge_schema: bool = True) -> Dat
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,13 +50,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
@@ -71,7 +72,7 @@ def latest_day_folder(spark: SparkSession, path: str) -> str:
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the folders directly under ``path`` (empty when it does not exist)."""
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory())

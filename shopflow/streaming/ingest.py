@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.plans.ingestion import ingest_files
+from shopflow.plans.landing import failures_per_hour
+from shopflow.sources.published import publish
 from shopflow.streaming.sources import stream_table
 
 
@@ -31,3 +33,26 @@ def run_ingest_stream(
         .start()
     )
     query.awaitTermination()
+
+
+def run_ingest_alerts(
+    spark: SparkSession, source: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Keep the failure rate per arrival hour current in ``store``, for every landing file available in ``source``.
+
+    The stream's state is one row per hour. All hours stay open, so a late
+    file still counts, and readers always see the result of a whole batch.
+    """
+
+    def show(result: DataFrame, epoch_id: int) -> None:
+        publish(spark, store, lambda folder: result.write.parquet(folder))
+
+    query = (
+        failures_per_hour(stream_table(spark, source, max_files_per_trigger))
+        .writeStream.outputMode("complete")
+        .foreachBatch(show)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

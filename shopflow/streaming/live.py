@@ -8,31 +8,29 @@ complete mode and each micro-batch replaces the small result table.
 
 ``live_daily_sales`` counts each order once, with its first valid version.
 A streaming deduplication keeps whichever copy it meets first, which inside a
-micro-batch is not the earliest version, so the pick is made per micro-batch
-in ``foreachBatch``: the earliest valid version per order goes to a table of
-first versions partitioned by micro-batch id (a retry replaces its own
-partition), and the daily totals resolve the earliest version per order across
-micro-batches on read. Lateness follows an event-time watermark of three
-days: a micro-batch drops rows whose order time is more than three days older
-than the latest order time of the earlier micro-batches, which the stream
-keeps in its own small state table. An order dated after its own ingestion
-counts there with its ingestion time, so a date in the future cuts nothing.
+micro-batch is not the earliest version, so ``foreachBatch`` picks the earliest
+per micro-batch and stores it, and readers pick the earliest of these.
+Lateness follows an event-time watermark of three days: a first version is
+late if its order time is more than three days older than the latest order
+time of the earlier micro-batches. Late versions are stored too, marked as
+such: an order that was late when it first came never counts, whatever
+version of it follows. An order dated after its own ingestion moves the
+watermark with its ingestion time, so a date in the future cuts nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import money_sum, parse_time
 from shopflow.operators import cleaning
-from shopflow.sources import layers
-from shopflow.sources.tables import path_exists
+from shopflow.sources.published import file_names
+from shopflow.streaming.changes import EPOCH, ChangeStore
 from shopflow.streaming.sources import stream_table
 
-EPOCH = "_epoch"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 VERSION = ["_ingestion_timestamp", "_batch_id", "_record_index"]
 
@@ -91,39 +89,41 @@ def _valid_orders(batch: DataFrame) -> DataFrame:
     ).where(F.col("order_ts").isNotNull())
 
 
-def _earliest(versions: DataFrame) -> DataFrame:
-    """Earliest version of each order by (ingestion time, batch, record position)."""
-    w = Window.partitionBy("order_id").orderBy(*[F.col(c).asc() for c in VERSION])
+def _pick_first(stored: DataFrame) -> DataFrame:
+    """One row per order: its earliest version that was not late, and whether it was late when it first came."""
+    values = [*VERSION, "order_ts", "total_amount", "quantity"]
     return (
-        versions.withColumn("_rank", F.row_number().over(w))
-        .where("_rank = 1")
-        .select("order_id", "order_ts", "total_amount", "quantity", *VERSION)
+        stored.groupBy("order_id")
+        .agg(F.min(F.struct(EPOCH, "late")).alias("came"), F.min(F.when(~F.col("late"), F.struct(*values))).alias("first"))
+        .select("order_id", "first.*", "came.late", f"came.{EPOCH}")
     )
 
 
+def first_versions(root: str) -> ChangeStore:
+    """The stored first versions of all orders, late ones included."""
+    return ChangeStore(f"{root}/first_versions", _pick_first)
+
+
 def write_first_versions(
     batch: DataFrame, epoch_id: int, root: str, lateness: _dt.timedelta = _dt.timedelta(days=3)
 ) -> None:
-    """One micro-batch of the live daily sales: late rows cut, first versions stored."""
-    spark = batch.sparkSession
+    """Store one micro-batch of the live daily sales: the first version of each order, marked if it is late."""
+    spark, marks = batch.sparkSession, f"{root}/event_time_marks"
     valid = _valid_orders(batch)
-    firsts = _earliest(valid)
-    marks = f"{root}/event_time_marks"
-    if path_exists(spark, marks):
-        earlier = spark.read.parquet(marks).where(F.col(EPOCH) < epoch_id).agg(F.max("max_order_ts").alias("m"))
-        cut = earlier.select((F.col("m") - F.make_dt_interval(F.lit(lateness.days))).alias("cut"))
-        firsts = firsts.crossJoin(F.broadcast(cut)).where(F.col("cut").isNull() | (F.col("order_ts") >= F.col("cut"))).drop("cut")
-    epoch = F.lit(int(epoch_id)).cast("bigint")
-    layers.write_partitioned(firsts.withColumn(EPOCH, epoch), f"{root}/first_versions", [EPOCH])
-    # The batch's latest order time advances the watermark for later batches.
-    reached = F.least("order_ts", parse_time(F.col("_ingestion_timestamp")))
-    mark = valid.agg(F.max(reached).alias("max_order_ts")).withColumn(EPOCH, epoch)
-    layers.write_partitioned(mark, marks, [EPOCH])
+    # Each mark holds the latest order time of its batch and all before it, so one is enough.
+    earlier = max((x for x in map(int, file_names(spark, marks)) if x < epoch_id), default=None)
+    reached = spark.read.parquet(f"{marks}/{earlier}").first()[0] if earlier is not None else None
+    late = F.lit(False) if reached is None else F.col("order_ts") < F.lit(reached - lateness)
+    versions = valid.withColumns({"late": F.lit(False), EPOCH: F.lit(epoch_id).cast("bigint")})
+    first_versions(root).add(_pick_first(versions).withColumn("late", late), epoch_id)
+    newest = F.max(F.least("order_ts", parse_time(F.col("_ingestion_timestamp"))))
+    before = F.lit(reached).cast("timestamp_ntz")
+    valid.agg(F.greatest(newest, before).alias("reached")).write.mode("overwrite").parquet(f"{marks}/{epoch_id}")
 
 
 def resolve_daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Daily orders, revenue and units over the earliest stored version of each order."""
-    first = _earliest(spark.read.parquet(f"{root}/first_versions"))
+    """Daily orders, revenue and units over the first version of each order that did not come late."""
+    first = first_versions(root).read(spark).where(~F.col("late"))
     return first.groupBy(F.to_date("order_ts").alias("order_date")).agg(
         F.count(F.lit(1)).alias("total_orders"),
         money_sum("total_amount").alias("total_revenue"),
@@ -134,7 +134,7 @@ def resolve_daily_sales(spark: SparkSession, root: str) -> DataFrame:
 def run_live_daily_sales(
     spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Consume the order records available in ``source`` into the first-version table."""
+    """Consume the order records available in ``source`` and store their first versions."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()

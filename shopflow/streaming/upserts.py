@@ -1,13 +1,11 @@
 """Streaming upserts of silver entities from bronze record streams.
 
-Parquet has no MERGE, and a folder cannot be overwritten safely while it is
-read. So each micro-batch writes its cleaned versions, invalid ones included
-as tombstones, to a change table partitioned by the micro-batch id, replacing
-that partition only: a retried micro-batch rewrites its own output and nothing
-else. The current silver table is the change table resolved on read: the
-latest version per key by (ingestion time, batch, record position), then
-tombstones removed. That equals the batch cleaning of all rows consumed,
-whatever order the batches arrived in.
+Each micro-batch stores its cleaned versions, invalid ones included as marks
+of removal. The current silver table is the latest version per key by
+(ingestion time, batch, record position), without the removed ones. That
+equals the batch cleaning of all rows consumed, whatever order the batches
+arrived in, and an older version that arrives late cannot bring a removed row
+back. Merging the stored versions keeps reading fast (``ChangeStore``).
 
 The stream's checkpoint records which source files were consumed, so a stop
 and restart resumes without loss or repeats.
@@ -17,15 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import cleaning
-from shopflow.sources import layers
+from shopflow.streaming.changes import EPOCH, ChangeStore
 from shopflow.streaming.sources import stream_table
 
-EPOCH = "_epoch"
 VALID = "_valid"
 
 
@@ -44,24 +42,34 @@ UPSERT_SPECS = {
 }
 
 
-def changes_path(root: str, entity: str) -> str:
-    return f"{root}/changes/{entity}"
+def silver_store(root: str, entity: str) -> ChangeStore:
+    """The stored versions of an entity."""
+    key = UPSERT_SPECS[entity].key
+    return ChangeStore(f"{root}/changes/{entity}", lambda rows: cleaning.keep_latest(rows, key))
 
 
 def write_changes(batch: DataFrame, epoch_id: int, entity: str, root: str) -> None:
-    """Clean one micro-batch into the change table, replacing only its own partition."""
+    """Clean one micro-batch and store its latest version of each key."""
     spec = UPSERT_SPECS[entity]
     latest = cleaning.keep_latest(batch, spec.key).withColumn(VALID, spec.is_valid())
-    changes = spec.derive(latest).withColumn(EPOCH, F.lit(int(epoch_id)).cast("bigint"))
-    layers.write_partitioned(changes, changes_path(root, entity), [EPOCH])
+    silver_store(root, entity).add(spec.derive(latest), epoch_id)
 
 
 def resolve_changes(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """The current silver rows: latest version per key across all micro-batches, valid only."""
-    spec = UPSERT_SPECS[entity]
-    changes = spark.read.parquet(changes_path(root, entity))
-    latest = cleaning.keep_latest(changes, spec.key)
-    return latest.where(F.col(VALID)).drop(VALID, EPOCH)
+    return silver_store(root, entity).read(spark).where(F.col(VALID)).drop(VALID, EPOCH)
+
+
+def compact_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the stored versions of all entities. Per entity: rows stored after it, and rows that a reader gets."""
+    counts = []
+    for entity in UPSERT_SPECS:
+        store = silver_store(root, entity)
+        store.merge(spark)
+        counts.append(store.read(spark).agg(
+            F.lit(entity).alias("entity"), F.count(F.lit(1)).alias("stored_rows"), F.count_if(VALID).alias("current_rows")
+        ))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_upsert_stream(

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from shopflow.plans import checks, gold, reports, silver
+from shopflow.plans import checks, gold, history, reports, silver
 
 CASES = {
     "clean_orders": (silver.clean_orders, silver.CLEAN_ORDERS_SQL),
@@ -67,6 +67,11 @@ CASES = {
     "latest_batch_orders": (checks.latest_batch_orders, checks.LATEST_BATCH_ORDERS_SQL),
     "arrival_partition_scan": (checks.arrival_partition_scan, checks.ARRIVAL_PARTITION_SCAN_SQL),
     "duplicate_counts": (checks.duplicate_counts, checks.DUPLICATE_COUNTS_SQL),
+    "profit_at_order_time": (history.profit_at_order_time, history.PROFIT_AT_ORDER_TIME_SQL),
+    "revenue_by_traffic_source": (history.revenue_by_traffic_source, history.REVENUE_BY_TRAFFIC_SOURCE_SQL),
+    "sales_by_price_period": (history.sales_by_price_period, history.SALES_BY_PRICE_PERIOD_SQL),
+    "delivery_times": (history.delivery_times, history.DELIVERY_TIMES_SQL),
+    "abandoned_carts": (history.abandoned_carts, history.ABANDONED_CARTS_SQL),
 }
 
 RAW_TABLES = ("landing_files", "customer_records", "product_records", "order_records", "clickstream")

@@ -125,3 +125,50 @@ def test_daily_sales_drop_late_orders_but_no_future_date_drops_others(spark, scr
     live.write_first_versions(batch("2025-06-08", "2025-06-05"), 1, scratch)
     days = {str(r["order_date"]) for r in live.resolve_daily_sales(spark, scratch).collect()}
     assert days == {"2025-06-08", "2025-06-09", "2026-03-01"}
+
+
+def _order_batch(spark, *orders):
+    """Order versions made up for the test: (order id, order date, amount, position)."""
+    rows = [(i, day, amount, 1, "2025-06-10T00:00:00", 1, at) for i, day, amount, at in orders]
+    return spark.createDataFrame(
+        rows, "order_id string, order_date string, total_amount double, quantity long, "
+        "_ingestion_timestamp string, _batch_id long, _record_index int",
+    )
+
+
+@pytest.mark.parametrize("merged_after", [(), (1,), (0, 1, 2)])
+def test_an_order_dropped_as_late_never_returns(spark, scratch, merged_after):
+    batches = [
+        [("A", "2025-06-09", 10.0, 1)],
+        [("B", "2025-06-01", 99.0, 2), ("C", "2025-06-08", 5.0, 5)],  # B comes late
+        [("B", "2025-06-09", 99.0, 3), ("A", "2025-06-01", 7.0, 4), ("C", "2025-06-07", 6.0, 4)],
+    ]
+    for number, orders in enumerate(batches):
+        live.write_first_versions(_order_batch(spark, *orders), number, scratch)
+        if number in merged_after:
+            live.first_versions(scratch).merge(spark)
+    days = {str(x.order_date): x.total_revenue for x in live.resolve_daily_sales(spark, scratch).collect()}
+    # Of C an earlier version came in after a later one, and takes its place.
+    assert days == {"2025-06-09": 10.0, "2025-06-07": 6.0}
+
+
+def test_merged_versions_give_the_same_orders_and_the_stream_goes_on(spark, small_dir, scratch, monkeypatch):
+    path = os.path.join(small_dir, "order_records.parquet")
+    source, root, checkpoint = (os.path.join(scratch, x) for x in ("source", "out", "checkpoint"))
+    expected = cleaning.clean_orders(spark.read.parquet(path))
+    store = upserts.silver_store(root, "order")
+    for number, part in enumerate(_split_by_batch(spark, path, source, 3)):
+        part.write.mode("append").parquet(source)
+        upserts.run_upsert_stream(spark, source, "order", root, checkpoint)
+        before = _rows(upserts.resolve_changes(spark, root, "order"))
+        with monkeypatch.context() as patch:  # a merge that is cut off before it is published
+            patch.setattr("shopflow.streaming.changes.publish", lambda spark, store, write: write(f"{store}/cut-off-{number}"))
+            store.merge(spark)
+        assert _rows(upserts.resolve_changes(spark, root, "order")) == before
+        store.merge(spark)
+        assert _rows(upserts.resolve_changes(spark, root, "order")) == before
+    assert before == _rows(expected)
+    keys = spark.read.parquet(path).select("order_id").distinct().count()
+    merged = store._merged(spark)
+    store.merge(spark)
+    assert store._merged(spark) == merged and spark.read.parquet(f"{merged[0]}/rows").count() == keys
