@@ -151,7 +151,12 @@ def product_performance(
     revenue_rank ranks total_revenue descending with ties averaged; without
     ``ranked`` the column and its work are left out.
     """
-    agg = (
+    return describe_products(product_sales(orders), products, materialize, ranked)
+
+
+def product_sales(orders: DataFrame) -> DataFrame:
+    """Per ordered product: orders, units and revenue."""
+    return (
         orders.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
@@ -160,13 +165,19 @@ def product_performance(
             money_sum("total_amount").alias("total_revenue"),
         )
     )
+
+
+def describe_products(
+    sales: DataFrame, products: DataFrame | None = None, materialize: bool = True, ranked: bool = True
+) -> DataFrame:
+    """Add catalog attributes, profit, margin and revenue rank to ``product_sales``."""
     catalog_cols = ["product_name", "category", "current_price", "cost"]
     if products is not None:
         present = [c for c in catalog_cols if c in products.columns]
         catalog = products.where(F.col("product_id").isNotNull()).select("product_id", *present)
-        joined = agg.join(catalog, "product_id", "left")
+        joined = sales.join(catalog, "product_id", "left")
     else:
-        joined, present = agg, []
+        joined, present = sales, []
     for c in catalog_cols:
         if c not in present:
             joined = joined.withColumn(c, F.lit(None).cast("double" if c in ("current_price", "cost") else "string"))

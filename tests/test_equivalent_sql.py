@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from shopflow.plans import checks, gold, history, reports, silver
+from shopflow.plans import checks, gold, history, refresh, reports, silver
 
 CASES = {
     "clean_orders": (silver.clean_orders, silver.CLEAN_ORDERS_SQL),
@@ -70,6 +70,7 @@ CASES = {
     "profit_at_order_time": (history.profit_at_order_time, history.PROFIT_AT_ORDER_TIME_SQL),
     "revenue_by_traffic_source": (history.revenue_by_traffic_source, history.REVENUE_BY_TRAFFIC_SOURCE_SQL),
     "sales_by_price_period": (history.sales_by_price_period, history.SALES_BY_PRICE_PERIOD_SQL),
+    "update_gold_marts": (refresh.update_gold_marts, refresh.UPDATE_GOLD_MARTS_SQL),
     "delivery_times": (history.delivery_times, history.DELIVERY_TIMES_SQL),
     "abandoned_carts": (history.abandoned_carts, history.ABANDONED_CARTS_SQL),
 }
