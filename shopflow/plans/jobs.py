@@ -14,7 +14,7 @@ import datetime as _dt
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import AS_OF
@@ -60,7 +60,7 @@ def bulk_load(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
         path = layers.bronze_path(root, entity)
         layers.write_partitioned(read_table(spark, data_dir, table), path, ["year", "month", "day"], spread=True)
         frames.append(
-            read_layer(spark, path, merge_schema=False)
+            read_layer(spark, path)
             .groupBy("year", "month", "day")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(entity).alias("entity"), "year", "month", "day", "rows")
@@ -138,50 +138,26 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, root: str, run_date: _dt.date = RUN_DATE, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Build the gold marts from the latest silver snapshots and overwrite them.
+    """Build the gold marts from the latest silver snapshots and publish them together.
 
     Silver orders are required; products are optional (product_performance
     then has null catalog columns); without events the funnel is skipped.
     The daily summary is partitioned by order year and month, the other marts
     by run year and month. Returns (table_name, rows).
     """
-    if not path_exists(spark, layers.silver_path(root, "order")):
+    missing = {x for x in RECORD_TABLES if not layers.silver_folder(spark, root, x)}
+    if "order" in missing:
         raise FileNotFoundError(f"silver orders are missing under {root}")
-    orders = layers.read_silver(spark, root, "order")
-    products = (
-        layers.read_silver(spark, root, "product") if path_exists(spark, layers.silver_path(root, "product")) else None
-    )
-    events = layers.read_silver(spark, root, "event") if path_exists(spark, layers.silver_path(root, "event")) else None
-
-    marts_to_write: list[tuple[str, DataFrame, list[str]]] = []
-    daily = marts.daily_sales_summary(orders)
-    marts_to_write.append(
-        (
-            "daily_sales_summary",
-            daily.withColumns({"year": F.year("order_date"), "month": F.month("order_date")}),
-            ["year", "month"],
-        )
-    )
-    run_parts = {"year": F.lit(run_date.year), "month": F.lit(run_date.month)}
-    marts_to_write.append(
-        ("customer_lifetime_value", marts.customer_lifetime_value(orders, as_of).withColumns(run_parts), ["year", "month"])
-    )
-    marts_to_write.append(
-        ("product_performance", marts.product_performance(orders, products).withColumns(run_parts), ["year", "month"])
-    )
+    orders, products, events = (None if x in missing else layers.read_silver(spark, root, x) for x in ("order", "product", "event"))
+    this_run = {"year": F.lit(run_date.year), "month": F.lit(run_date.month)}
+    tables = {
+        "daily_sales_summary": marts.daily_sales_summary(orders).withColumns({"year": F.year("order_date"), "month": F.month("order_date")}),
+        "customer_lifetime_value": marts.customer_lifetime_value(orders, as_of).withColumns(this_run),
+        "product_performance": marts.product_performance(orders, products).withColumns(this_run),
+    }
     if events is not None:
-        marts_to_write.append(("conversion_funnel", marts.conversion_funnel(events).withColumns(run_parts), ["year", "month"]))
-
-    report = []
-    for table, df, parts in marts_to_write:
-        obs = Observation(f"gold_{table}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        # A full rebuild: the whole table folder is replaced, so no stale partition survives.
-        observed.write.mode("overwrite").option("partitionOverwriteMode", "static").option(
-            "compression", "snappy"
-        ).partitionBy(*parts).parquet(layers.gold_path(root, table))
-        report.append((table, int(obs.get["rows"])))
-    return _rows(spark, report, "table_name string, rows bigint")
+        tables["conversion_funnel"] = marts.conversion_funnel(events).withColumns(this_run)
+    return _rows(spark, list(layers.write_gold(spark, tables, root).items()), "table_name string, rows bigint")
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,12 +186,14 @@ def register(spark: SparkSession, root: str) -> DataFrame:
     registered name."""
     names = []
     for view, entity in SILVER_VIEWS.items():
-        if path_exists(spark, layers.silver_path(root, entity)):
-            layers.read_silver(spark, root, entity).createOrReplaceTempView(view)
+        if layers.silver_folder(spark, root, entity):
+            columns = layers.read_silver(spark, root, entity).columns
+            stored = [f"`_arrival_{x}` AS `{x}`" if x in ("year", "month", "day") else f"`{x}`" for x in columns]
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(stored)} FROM parquet.`{layers.silver_folder(spark, root, entity)}`")
             names.append(view)
     for table in layers.GOLD_TABLES:
-        path = layers.gold_path(root, table)
-        if not path_exists(spark, path):
+        path = layers.gold_path(spark, root, table)
+        if not path:
             continue
         if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
             raise ValueError(f"{table} is a managed table with data of its own; drop or rename it first")
@@ -268,41 +246,31 @@ def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per (layer, table folder): data files, bytes, rows, rows in the newest file, emptiness.
 
-    Files are listed without reading them, and their rows are counted by a scan
-    of no columns, so the work is a metadata-sized aggregate. An empty table
-    has a row too.
+    Only the current versions of silver and gold tables count. The files of
+    all tables are listed together, and their rows are counted by one scan of
+    no columns. An empty table has a row too.
     """
     folders = [("bronze", ENTITY_FOLDERS[e], layers.bronze_path(root, e)) for e in RECORD_TABLES]
-    folders += [("silver", f"{ENTITY_FOLDERS[e]}_clean", layers.silver_path(root, e)) for e in RECORD_TABLES]
-    folders += [("gold", t, layers.gold_path(root, t)) for t in layers.GOLD_TABLES]
-    frames = []
-    for layer, name, path in folders:
-        if not path_exists(spark, path):
-            continue
-        files = (
-            spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
-            .load(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        )
-        # Naming a schema spares its inference, which fails on a folder without files.
-        rows = spark.read.schema("no_column int").parquet(path).groupBy("_metadata.file_path").agg(F.count(F.lit(1)).alias("rows"))
-        per_file = files.join(rows, "file_path", "left").fillna(0, ["rows"])
-        frames.append(
-            per_file.agg(
-                F.count(F.lit(1)).alias("files"),
-                F.sum("file_size").alias("bytes"),
-                F.sum("rows").alias("total_rows"),
-                F.max_by("rows", F.struct("file_modification_time", "file_path")).alias("latest_file_rows"),
-            ).select(
-                F.lit(layer).alias("layer"),
-                F.lit(name).alias("table_name"),
-                F.col("files").cast("bigint"),
-                F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
-                F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-                F.coalesce(F.col("latest_file_rows"), F.lit(0)).cast("bigint").alias("latest_file_rows"),
-                (F.coalesce(F.col("total_rows"), F.lit(0)) == 0).alias("is_empty"),
-            )
-        )
-    return reduce(DataFrame.unionByName, frames)
+    folders = [x for x in folders if path_exists(spark, x[2])]
+    folders += [("silver", f"{ENTITY_FOLDERS[e]}_clean", layers.silver_folder(spark, root, e)) for e in RECORD_TABLES]
+    folders += [("gold", t, layers.gold_path(spark, root, t)) for t in layers.GOLD_TABLES]
+    folders = [x for x in folders if x[2]]
+    paths = [path for *_, path in folders]
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+        .load(paths).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    )
+    # Naming a schema spares its inference, which fails on a folder without files.
+    scan = spark.read.schema("no_column int").option("recursiveFileLookup", True).parquet(*paths)
+    rows = scan.groupBy("_metadata.file_path").agg(F.count(F.lit(1)).alias("rows"))
+    number = F.coalesce(*(F.when(F.contains("file_path", F.lit(f"{path.removeprefix(root)}/")), i) for i, path in enumerate(paths)))
+    totals = files.join(rows, "file_path", "left").fillna(0, ["rows"]).groupBy(number.alias("n")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"), F.sum("rows").alias("total_rows"),
+        F.max_by("rows", F.struct("file_modification_time", "file_path")).alias("latest_file_rows"),
+    )
+    names = _rows(spark, [(i, layer, table) for i, (layer, table, _) in enumerate(folders)], "n int, layer string, table_name string")
+    filled = names.join(totals, "n", "left").drop("n").fillna(0)
+    return filled.withColumn("is_empty", F.col("total_rows") == 0)
 
 
 def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

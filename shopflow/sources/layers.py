@@ -3,12 +3,13 @@
 Layout under a root folder::
 
     bronze/<entity folder>/year=/month=/day=      raw records by arrival date
-    silver/<entity folder>_clean/year=/month=/day= cleaned snapshots by run date
-    gold/<mart>/year=/month=                      marts (daily sales by order month)
+    silver/<entity folder>_clean/<version>/year=/month=/day= cleaned snapshots by run date
+    gold/<version>/<mart>/year=/month=            marts (daily sales by order month)
 
-All layers are Snappy Parquet. Writers use dynamic partition overwrite, so a
-rerun replaces exactly the partitions it writes and nothing else, which makes
-every job idempotent and safe to retry after a lost executor.
+All layers are Snappy Parquet. Bronze writers use dynamic partition overwrite,
+so a rerun replaces exactly the partitions it writes. Silver snapshots and the
+gold tables are published as a whole: a reader during a rebuild gets the old
+version or the new one. So every job is safe to repeat after a failure.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.sources.tables import ENTITY_FOLDERS, latest_day_folder, read_layer
+from shopflow.sources.published import publish, published_folder
+from shopflow.sources.tables import ENTITY_FOLDERS, path_exists, read_layer
 
 GOLD_TABLES = ("daily_sales_summary", "customer_lifetime_value", "product_performance", "conversion_funnel")
 
@@ -32,10 +34,6 @@ def silver_path(root: str, entity: str) -> str:
     return f"{root}/silver/{ENTITY_FOLDERS.get(entity, entity)}_clean"
 
 
-def gold_path(root: str, table: str) -> str:
-    return f"{root}/gold/{table}"
-
-
 def _partitioned_writer(df: DataFrame, partitions: Sequence[str], mode: str):
     return (
         df.write.mode(mode)
@@ -107,35 +105,61 @@ def with_run_partitions(df: DataFrame, run_date: _dt.date, granularity: Sequence
 
 
 def write_silver(df: DataFrame, root: str, entity: str, run_date: _dt.date) -> int:
-    """Write a silver snapshot under the run date and return its rows; a rerun for that date replaces it.
+    """Publish a silver snapshot of the run date and return its rows; a rerun for that date replaces it.
 
     The entity's own arrival columns are kept as ``_arrival_year`` and so on,
-    because the snapshot is partitioned by the run date.
+    because the snapshot is partitioned by the run date. Readers see it only
+    once it is complete.
     """
     renamed = df.withColumnsRenamed({"year": "_arrival_year", "month": "_arrival_month", "day": "_arrival_day"})
-    count, path = Observation(), silver_path(root, entity)
-    counted = renamed.observe(count, F.count(F.lit(1)).alias("rows"))
-    write_partitioned(with_run_partitions(counted, run_date), path, ["year", "month", "day"])
-    if not count.get["rows"]:
-        # Without rows the write above replaces nothing, so an empty file takes the old snapshot's place.
-        day = f"{path}/year={run_date.year}/month={run_date.month}/day={run_date.day}"
-        df.sparkSession.createDataFrame([], renamed.schema).write.mode("overwrite").parquet(day)
+    count = Observation()
+
+    def write(folder: str) -> None:
+        counted = renamed.observe(count, F.count(F.lit(1)).alias("rows"))
+        write_partitioned(with_run_partitions(counted, run_date), folder, ["year", "month", "day"])
+        if not count.get["rows"]:
+            # A partitioned write without rows leaves no file, so an empty one keeps the columns.
+            day = f"{folder}/year={run_date.year}/month={run_date.month}/day={run_date.day}"
+            df.sparkSession.createDataFrame([], renamed.schema).write.parquet(day)
+
+    publish(df.sparkSession, silver_path(root, entity), write, run_date)
     return count.get["rows"]
 
 
+def silver_folder(spark: SparkSession, root: str, entity: str) -> str | None:
+    """Where the snapshot of the latest run date lies, if there is one."""
+    return published_folder(spark, silver_path(root, entity))
+
+
 def read_silver(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """The latest silver snapshot of an entity, with its original columns restored; older ones are not read."""
-    snapshot = spark.read.parquet(latest_day_folder(spark, silver_path(root, entity))).drop("year", "month", "day")
+    snapshot = spark.read.parquet(silver_folder(spark, root, entity)).drop("year", "month", "day")
     return snapshot.withColumnsRenamed({"_arrival_year": "year", "_arrival_month": "month", "_arrival_day": "day"})
 
 
-def write_gold(df: DataFrame, root: str, table: str, partitions: Sequence[str] = ("year", "month")) -> None:
-    """Write a gold table; overwrite replaces the partitions it writes."""
-    write_partitioned(df, gold_path(root, table), partitions)
+def write_gold(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, int]:
+    """Publish gold tables, which replace the earlier ones together; the rows of each.
+
+    The tables have ``year`` and ``month``, by which they are partitioned.
+    """
+    counts = {table: Observation() for table in tables}
+
+    def write(folder: str) -> None:
+        for table, df in tables.items():
+            write_partitioned(df.observe(counts[table], F.count(F.lit(1)).alias("rows")), f"{folder}/{table}", ["year", "month"])
+
+    publish(spark, f"{root}/gold", write)
+    return {table: count.get["rows"] for table, count in counts.items()}
+
+
+def gold_path(spark: SparkSession, root: str, table: str) -> str | None:
+    """Where the current version of a gold table lies, if there is one."""
+    folder = published_folder(spark, f"{root}/gold")
+    return f"{folder}/{table}" if folder and path_exists(spark, f"{folder}/{table}") else None
 
 
 def read_gold(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return read_layer(spark, gold_path(root, table))
+    return read_layer(spark, gold_path(spark, root, table))
 
 
 def latest_batch(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ versions wins, whole. Earlier versions stay, so that running readers can finish;
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 from collections.abc import Callable
 
@@ -40,11 +41,14 @@ def published_folder(spark: SparkSession, store: str) -> str | None:
     return f"{store}/{marks[-1]}" if marks else None
 
 
-def publish(spark: SparkSession, store: str, write: Callable[[str], None]) -> str:
-    """Have ``write`` fill a new folder, make it the current version, and return it."""
+def publish(spark: SparkSession, store: str, write: Callable[[str], None], day: _dt.date | None = None) -> str:
+    """Have ``write`` fill a new folder, make it the current version, and return it.
+
+    With a ``day``, the version only replaces those of the same day or earlier ones.
+    """
     marks = file_names(spark, f"{store}/{_MARKS}")
-    number = int(marks[-1].split("-")[0]) + 1 if marks else 1
-    version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+    number = max((int(x.split("-")[-2]) for x in marks), default=0) + 1
+    version = f"{f'{day}-' if day else ''}{number:010d}-{uuid.uuid4().hex[:12]}"
     write(f"{store}/{version}")
     create_mark(spark, f"{store}/{_MARKS}/{version}")
     return f"{store}/{version}"

@@ -36,8 +36,8 @@ def read_records(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     return read_table(spark, data_dir, RECORD_TABLES[entity])
 
 
-def read_layer(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
-    """Scan a Hive-partitioned Parquet folder, discovering partitions and merging file schemas."""
+def read_layer(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+    """Scan a Hive-partitioned Parquet folder, discovering partitions; on request, file schemas are merged."""
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
@@ -60,16 +60,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def latest_day_folder(spark: SparkSession, path: str) -> str:
-    """Full path of the latest ``year=/month=/day=`` folder under ``path``, found by listing names only."""
-    for key in ("year=", "month=", "day="):
-        dated = [f for f in subfolders(spark, path) if f.rsplit("/", 1)[-1].startswith(key)]
-        if not dated:
-            raise FileNotFoundError(f"no {key} folder under {path}")
-        path = max(dated, key=lambda f: int(f.rsplit("=", 1)[-1]))
-    return path
-
-
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the folders directly under ``path`` (empty when it does not exist)."""
     hpath, fs = hadoop_path(spark, path)

@@ -164,7 +164,7 @@ def test_inventory_has_a_row_for_an_empty_table(spark, scratch):
 
 
 def test_register_never_drops_a_managed_table(spark, scratch):
-    layers.write_gold(spark.createDataFrame([(1, 2025, 9)], "a int, year int, month int"), scratch, "conversion_funnel")
+    layers.write_gold(spark, {"conversion_funnel": spark.createDataFrame([(1, 2025, 9)], "a int, year int, month int")}, scratch)
     spark.sql("DROP TABLE IF EXISTS conversion_funnel")
     spark.range(3).write.saveAsTable("conversion_funnel")
     try:
@@ -173,3 +173,22 @@ def test_register_never_drops_a_managed_table(spark, scratch):
         assert spark.table("conversion_funnel").count() == 3
     finally:
         spark.sql("DROP TABLE conversion_funnel")
+
+
+def test_readers_never_see_a_part_of_a_rebuild(spark, scratch):
+    rows = spark.createDataFrame([("O1",), ("O2",)], "order_id string")
+    fails = rows.select(F.raise_error(F.lit("cut off")).cast("string").alias("order_id"))
+    day = dt.date(2025, 9, 30)
+    layers.write_silver(rows, scratch, "order", day)
+    table = rows.withColumns({"year": F.lit(2025), "month": F.lit(9)})
+    layers.write_gold(spark, {"a": table, "b": table}, scratch)
+    old = layers.read_silver(spark, scratch, "order")
+    with pytest.raises(Exception, match="cut off"):
+        layers.write_silver(fails, scratch, "order", day)
+    with pytest.raises(Exception, match="cut off"):
+        layers.write_gold(spark, {"a": table.limit(1), "b": fails.withColumns({"year": F.lit(2025), "month": F.lit(9)})}, scratch)
+    assert layers.read_silver(spark, scratch, "order").count() == 2
+    assert layers.read_gold(spark, scratch, "a").count() == 2
+    layers.write_silver(rows.limit(1), scratch, "order", day)
+    layers.write_silver(rows.limit(0), scratch, "order", day - dt.timedelta(days=1))  # an earlier day, written later
+    assert layers.read_silver(spark, scratch, "order").count() == 1 and old.count() == 2
