@@ -26,9 +26,9 @@ _LIBRARY_SPLIT = ByteLevel(add_prefix_space=False)
 #: Where a space stands between other white space.
 BETWEEN_BLANKS = re.compile(r"\s \s")
 #: Encoded units that a Python process keeps; when so many are new, those not used since the last time are forgotten.
-KEPT_UNITS = 120_000
-#: Pairs of tokens whose merging a Python process remembers.
-KEPT_PAIRS = 400_000
+KEPT_UNITS = 300_000
+#: Pairs of tokens whose merging a Python process remembers, per unit that it keeps.
+PAIRS_PER_UNIT = 3
 IDS = "token_ids"
 
 
@@ -86,8 +86,8 @@ class TrieEncoder:
     computed once and only the current path is held.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, vocabulary: Vocabulary, kept_pairs: int = KEPT_UNITS * PAIRS_PER_UNIT):
+        self.vocabulary, self.kept_pairs = vocabulary, kept_pairs
         self.apart: dict[int, bool] = {}
         sizes: dict[bytes, set[int]] = {}
         for token in vocabulary.ids:
@@ -97,7 +97,7 @@ class TrieEncoder:
     def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each distinct word with its tokens, in sorted order. The path holds token ids plus one, and 0 for the start."""
         ids, texts, apart, sizes = self.vocabulary.ids, self.vocabulary.texts, self.apart, self.sizes
-        if len(apart) > KEPT_PAIRS:
+        if len(apart) > self.kept_pairs:
             apart.clear()
         before, path = b"", [0]
         for word in sorted(words):
@@ -137,8 +137,8 @@ class TextEncoder:
     have one are split into words as a whole.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.words = TrieEncoder(vocabulary)
+    def __init__(self, vocabulary: Vocabulary, kept_units: int = KEPT_UNITS):
+        self.words, self.kept_units = TrieEncoder(vocabulary, kept_units * PAIRS_PER_UNIT), kept_units
         self.special = {text: np.array([i], "<u4").tobytes() for text, i in vocabulary.special.items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.known: dict[str, bytes] = dict(self.special)
@@ -148,7 +148,7 @@ class TextEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         lists = [self._units(text) if text else [] for text in texts]
         new = set(chain.from_iterable(lists)).difference(self.known)
-        if len(self.known) + len(new) > KEPT_UNITS:
+        if len(self.known) + len(new) > self.kept_units:
             self.known, self.older = dict(self.special), self.known
             new = set(chain.from_iterable(lists)).difference(self.known)
         again = new.intersection(self.older)
@@ -186,11 +186,11 @@ def read_tokenizer(path: str) -> bytes:
     return content
 
 
-def _encoder(tokenizer: bytes) -> TextEncoder:
+def _encoder(tokenizer: bytes, kept_units: int = KEPT_UNITS) -> TextEncoder:
     digest = hashlib.sha256(tokenizer).digest()
     if digest not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[digest] = TextEncoder(Vocabulary(tokenizer))
+        _ENCODERS[digest] = TextEncoder(Vocabulary(tokenizer), kept_units)
     return _ENCODERS[digest]
 
 
@@ -207,8 +207,8 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return documents.mapInArrow(lambda batches: _encode(batches, tokenizer), schema)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], tokenizer: bytes) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(tokenizer)
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer: bytes, kept_units: int = KEPT_UNITS) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(tokenizer, kept_units)
     for batch in batches:
         for part in chunks(batch, "text"):
             ids = pa.array(encoder.encode(part.column("text").to_pylist()), pa.binary())
@@ -238,12 +238,15 @@ def _decode(batches: Iterator[pa.RecordBatch], tokenizer: bytes, column: str) ->
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.string())], names=[*part.schema.names, column])
 
 
-def encode_and_decode(documents: DataFrame, tokenizer_file: str, column: str = "decoded") -> DataFrame:
-    """``encode_texts`` and then ``decode_ids``, in one Python process per task instead of two."""
+def encode_and_decode(documents: DataFrame, tokenizer_file: str, column: str = "decoded", kept_units: int = KEPT_UNITS) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python process per task instead of two.
+
+    ``kept_units`` trades memory for speed: how many encoded words each process remembers.
+    """
     tokenizer = read_tokenizer(tokenizer_file)
     documents = documents.drop(IDS, column)
     schema = StructType([*documents.schema.fields]).add(IDS, BinaryType()).add(column, StringType())
-    return documents.mapInArrow(lambda batches: _decode(_encode(batches, tokenizer), tokenizer, column), schema)
+    return documents.mapInArrow(lambda batches: _decode(_encode(batches, tokenizer, kept_units), tokenizer, column), schema)
 
 
 def default_tokenizer() -> str:

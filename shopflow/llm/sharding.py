@@ -14,7 +14,7 @@ SHARDS = 40
 #: Bytes that a document takes besides its text.
 OVERHEAD = 16
 BINS = 1024
-#: Equal texts are separated only where they weigh more than this share of a shard.
+#: A cut goes through rows that weigh more than this share of a shard together, if their texts differ.
 TOLERANCE = 0.03
 #: Rows numbered by one task.
 SLOT_ROWS = 100_000
@@ -25,7 +25,8 @@ class Node:
     """A leaf with shard ``first``, or a split of ``shards`` shards along one dimension.
 
     Rows go left whose place comes before ``limit``: first their bin between
-    ``low`` and ``high`` counts, then that of their checksum, then that of their id.
+    ``low`` and ``high`` counts, then their checksum, ten or twelve bits at a
+    time, then the bin of their id.
     """
 
     first: int
@@ -41,7 +42,8 @@ class Node:
         """The bins that decide, in the order in which they count."""
         width = max(self.high - self.low, 1e-12)
         place = F.floor((F.col(f"d{self.dimension}") - self.low) / width * BINS)
-        return [F.least(F.greatest(place, F.lit(0)), F.lit(BINS - 1)), F.shiftright("checksum", 22), F.pmod(F.xxhash64("doc_id"), F.lit(BINS))]
+        checksum = [F.shiftright("checksum", 22), F.shiftright("checksum", 12) % 1024, F.col("checksum") % 4096]
+        return [F.least(F.greatest(place, F.lit(0)), F.lit(BINS - 1)), *checksum, F.pmod(F.xxhash64("doc_id"), F.lit(BINS))]
 
     def choose(self, at_leaf) -> Column:
         """An expression that leads every row to ``at_leaf(leaf)`` of its leaf."""
@@ -63,8 +65,8 @@ def grow_tree(rows: DataFrame, dimensions: int, shards: int) -> Node:
     that is widest in it, relative to the whole corpus, where the sizes on
     both sides are as the numbers of shards. The weighted median comes from
     histograms of fixed width summed over the cluster: of the dimension, then
-    of the checksums in the bin that holds the median, then, only if one such
-    bin weighs too much, of the ids in it.
+    of the checksums in the bin that holds the median, as finely as its weight
+    asks for. Only a text whose copies outweigh a shard is cut by ids.
     """
     root = Node(0, shards)
     spread = None
@@ -83,7 +85,7 @@ def grow_tree(rows: DataFrame, dimensions: int, shards: int) -> Node:
                 node.low, node.high = ends[2 * node.dimension : 2 * node.dimension + 2]
                 left_over[first] = size * (node.shards // 2) / node.shards
         share = {first: stats[first][1] / open_leaves[first].shards for first in left_over}
-        for level in range(3):
+        for level in range(5):
             if not left_over:
                 break
             _narrow(rows, root, open_leaves, left_over, share, level)
@@ -114,7 +116,8 @@ def _narrow(rows, root, open_leaves, left_over, share, level) -> None:
             if size >= missing:
                 break
             missing -= size
-        if level == 2 or (level == 1 and size <= TOLERANCE * share[first]):
+        # After level 3 the bin holds copies of one text.
+        if level == 4 or level and size <= (TOLERANCE if level < 3 else 1) * share[first]:
             node.limit = (*node.limit, place + (missing > size / 2))
             del left_over[first]
         else:
@@ -131,7 +134,7 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     ``slot``, the row's place in its shard, without gaps. A shard holds
     documents that are alike in characters per byte (which tells scripts
     apart), word length and line length. Equal texts stay together unless they
-    outweigh a small part of a shard. With fewer rows than shards some stay empty.
+    outweigh a shard. With fewer rows than shards some stay empty.
     """
     checkpoint_root(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))

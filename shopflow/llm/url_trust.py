@@ -17,6 +17,8 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 DAMPING = 0.85
+#: Edges that one task follows.
+TASK_EDGES = 1_000_000
 #: The ranks are settled once they change by less than this in total.
 TOLERANCE = 1e-6
 #: Steps between two cuts of the plan, each with a test of the change since the last one.
@@ -86,6 +88,7 @@ def host_trust(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     ``seeds`` has ``host``, ``allowed`` and ``blocked``, the pages by which a
     host counts as a trusted or a blocked seed. Both values are personalised
     PageRanks that start from, and return to, their seeds, and spread until they settle.
+    The steps run in as many tasks as the edges need, as many small ones would leave many small files.
     """
     flows = edges.select(F.inline(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to")),
@@ -93,19 +96,21 @@ def host_trust(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     )))
     outgoing = flows.groupBy("kind", "host").agg((F.lit(DAMPING) / F.count("*")).alias("share"))
     flows = flows.join(outgoing, ["kind", "host"]).checkpoint()
+    tasks = flows.count() // TASK_EDGES + 1
+    flows = flows.coalesce(tasks)
     start = seeds.select(F.inline(F.array(
         F.struct(F.lit("trust").alias("kind"), "host", F.col("allowed").cast("double").alias("value")),
         F.struct(F.lit("distrust").alias("kind"), "host", F.col("blocked").cast("double").alias("value")),
     ))).where("value > 0")
     totals = start.groupBy("kind").agg(F.sum("value").alias("total"))
-    start = start.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("value") / F.col("total")).alias("value")).checkpoint()
+    start = start.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("value") / F.col("total")).alias("value")).coalesce(tasks).checkpoint()
     back = start.select("kind", "host", (F.col("value") * (1 - DAMPING)).alias("value"))
     rank, change = start, 1.0
     while change >= TOLERANCE:
         last = rank.select("kind", "host", (-F.col("value")).alias("value"))
         for _ in range(CUT):
             moved = rank.join(flows, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("value") * F.col("share")).alias("value"))
-            rank = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("value").alias("value"))
+            rank = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("value").alias("value")).coalesce(tasks)
         rank = rank.checkpoint()
         changes = rank.unionByName(last).groupBy("kind", "host").agg(F.abs(F.sum("value")).alias("change"))
         change = changes.agg(F.sum("change")).first()[0] or 0.0

@@ -150,6 +150,19 @@ def test_mix_reaches_its_targets(documents, nothing):
     assert mixing.plan_mix(nothing).count() == 0
 
 
+def test_shards_keep_equal_texts_together(spark):
+    """Copies stay in one shard even where they are a third of it; only those that outweigh a shard are cut."""
+    draw = random.Random(7)
+    texts = [f"text {draw.random()} " * draw.randint(1, 9) for _ in range(400)] + ["one copy of many " * 3] * 40 + ["another " * 5] * 10
+    rows = [(i, text) for i, text in enumerate(texts)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    shards = {x.doc_id: x.shard for x in found}
+    assert len({shards[i] for i in range(400, 440)}) == len({shards[i] for i in range(440, 450)}) == 1
+    many = spark.createDataFrame([(i, "same" if i % 3 else f"text {i}") for i in range(600)], "doc_id long, text string")
+    sizes = sharding.assign_shards(many, 4).groupBy("shard").agg(F.sum("size").alias("size")).collect()
+    assert len(sizes) == 4 and max(x["size"] for x in sizes) < 1.2 * min(x["size"] for x in sizes)
+
+
 def test_shards_are_even_and_slots_gapless(documents, nothing):
     rows = sharding.assign_shards(documents.where("doc_id < 120"), 4).collect()
     sizes = [sum(x["size"] for x in rows if x.shard == s) for s in range(4)]
