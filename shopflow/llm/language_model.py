@@ -118,9 +118,11 @@ def _learn(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[p
                 gradient = -_class_probabilities(weights, features)
                 gradient[np.arange(stop - start), texts.classes[texts.numbers[start:stop]]] += 1
                 for row in features:
-                    order = np.argsort(row, kind="stable")
-                    rows, n = np.unique(row[order], return_counts=True)
-                    moves = list_sums(gradient[order], n)
+                    order = np.argsort(row.astype(np.uint16), kind="stable")  # numpy sorts 16 bits without comparing
+                    n = np.bincount(row)
+                    rows = np.flatnonzero(n)
+                    n = n[rows]
+                    moves = np.add.reduceat(gradient[order], np.cumsum(n) - n, axis=0)
                     weights[rows] += RATE / len(features) * moves / (n + PRIOR)[:, None]
                     seen[rows] += n
                 weights[-1] += RATE / len(features) * gradient.mean(axis=0)
