@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from shopflow.plans import checks, gold, history, refresh, reports, silver
+from shopflow.plans import checks, gold, history, recommendations, refresh, reports, silver
 
 CASES = {
     "clean_orders": (silver.clean_orders, silver.CLEAN_ORDERS_SQL),
@@ -73,6 +73,7 @@ CASES = {
     "update_gold_marts": (refresh.update_gold_marts, refresh.UPDATE_GOLD_MARTS_SQL),
     "delivery_times": (history.delivery_times, history.DELIVERY_TIMES_SQL),
     "abandoned_carts": (history.abandoned_carts, history.ABANDONED_CARTS_SQL),
+    "also_bought": (recommendations.also_bought, recommendations.ALSO_BOUGHT_SQL),
 }
 
 RAW_TABLES = ("landing_files", "customer_records", "product_records", "order_records", "clickstream")
