@@ -95,7 +95,8 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     """The mixed corpus: each document with all its columns, as often as the mix takes it."""
     rates = source_rates(document_sizes(documents)).select(F.col("source"), F.struct("rate", "seed").alias("_mix"))
     repeats = F.explode(F.array_repeat(F.lit(1), copies(F.col("_mix.rate"), F.col("_mix.seed")))).alias("_copy")
-    return _with_rates(documents, rates).select(*(documents[x] for x in documents.columns), repeats).drop("_copy")
+    rows = documents.select("doc_id", "source", F.struct("*").alias("_row"))  # keeps the columns' names apart from those used here
+    return _with_rates(rows, rates).select("_row", repeats).select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,12 +139,23 @@ def test_language_model_beats_token_counts(documents, nothing, monkeypatch):
     assert {x.n_known for x in language_model.score_texts(documents, nothing).collect()} == {0}
 
 
+def test_language_model_learns_which_word_of_a_class_follows(spark):
+    """"coat" and "goat" share a class and are equally frequent; only the word before tells which one comes."""
+    assert language_model.token_place(b"coat") // language_model.SLOTS == language_model.token_place(b"goat") // language_model.SLOTS
+    draw = random.Random(8)
+    texts = [" ".join(draw.choice(["wear coat", "feed goat"]) for _ in range(100)) for _ in range(200)]
+    table = spark.createDataFrame(list(enumerate([*texts, "wear coat " * 20, "wear goat " * 20])), "doc_id long, text string")
+    scores = {x.doc_id: x for x in language_model.score_texts(table, table.where("doc_id < 200")).collect()}
+    assert abs(scores[200].base_score - scores[201].base_score) < 1 and scores[200].score > scores[201].score + 10
+
+
 def test_mix_reaches_its_targets(documents, nothing):
     plan = mixing.plan_mix(documents).collect()
     assert len(plan) == documents.count() and all(x.taken <= 2 * x["size"] for x in plan)
     assert sorted(plan) == sorted(mixing.plan_mix(documents).collect())
     total = sum(x["size"] for x in plan)
     assert abs(sum({x.source_size: x.target for x in plan}.values()) - 1.5 * total) < 1e-6 * total
+    documents = documents.withColumns({"_mix": F.lit(1), "_row": F.lit(2), "rate": F.lit("x")})  # names that the mix uses itself
     mixed = mixing.mix_documents(documents)
     assert mixed.columns == documents.columns and abs(mixed.count() / documents.count() - 1.5) < 0.2
     assert mixing.plan_mix(nothing).count() == 0
