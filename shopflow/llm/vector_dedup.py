@@ -16,7 +16,10 @@ from shopflow.sources.tables import read_table
 
 PIVOTS = 16
 PIVOT_SAMPLE = 2048
-BLOCK_ROWS = 2048
+#: Vectors travel in blocks of so many rows; the larger they are, the fewer times each is sent.
+BLOCK_ROWS = 16384
+#: Blocks are compared in parts of so many rows, which bounds the memory for their cosines.
+PART_ROWS = 2048
 #: Inner products of single-precision unit vectors are this close to the double-precision value.
 SLACK = 1e-5
 
@@ -69,11 +72,11 @@ def _links_between(copies: DataFrame, threshold: float) -> DataFrame:
     reach = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + SLACK
     placed = copies.select("id", "n", "embedding").mapInArrow(
         lambda batches: _place(batches, pivots, reach),
-        "cell string, guest boolean, id long, n long, unit array<double>",
+        f"cell string, guest boolean, id long, n long, embedding {copies.schema['embedding'].dataType.simpleString()}",
     )
     placed = placed.checkpoint()
     sizes = placed.groupBy("cell", "guest").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    rows = F.collect_list(F.struct("id", "n", "unit")).alias("rows")
+    rows = F.collect_list(F.struct("id", "n", "embedding")).alias("rows")
     blocks = (
         placed.join(F.broadcast(sizes), ["cell", "guest"])
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
@@ -117,7 +120,8 @@ def _place(batches: Iterator[pa.RecordBatch], pivots: dict[int, np.ndarray], rea
         for length in np.unique(lengths):
             part = batch.filter(pa.array(lengths == length))
             ids, n = (part.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            units = _units(part.column(2).flatten().to_numpy(zero_copy_only=False).reshape(-1, length).astype(np.float64))
+            vectors = part.column(2).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
+            units = _units(vectors.astype(np.float64))
             centres = pivots.get(int(length), np.eye(1, length))
             squares = 2 - 2 * units @ centres.T
             home = squares.argmin(axis=1)
@@ -127,47 +131,56 @@ def _place(batches: Iterator[pa.RecordBatch], pivots: dict[int, np.ndarray], rea
             for cell in range(len(centres)):
                 for guest, rows in ((False, home == cell), (True, beyond[:, cell] & (home < cell))):
                     if rows.any():
-                        yield _block(f"{length}:{cell}", guest, ids[rows], n[rows], units[rows])
+                        yield _block(f"{length}:{cell}", guest, ids[rows], n[rows], vectors[rows])
 
 
-def _block(cell: str, guest: bool, ids: np.ndarray, n: np.ndarray, units: np.ndarray) -> pa.RecordBatch:
-    offsets = np.arange(0, units.size + 1, units.shape[1], dtype=np.int32)
-    vectors = pa.ListArray.from_arrays(pa.array(offsets), pa.array(units.ravel()))
+def _block(cell: str, guest: bool, ids: np.ndarray, n: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(0, vectors.size + 1, vectors.shape[1], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(vectors.ravel()))
     return pa.RecordBatch.from_arrays(
-        [pa.array([cell] * len(ids)), pa.array([guest] * len(ids)), pa.array(ids), pa.array(n), vectors],
-        names=["cell", "guest", "id", "n", "unit"],
+        [pa.array([cell] * len(ids)), pa.array([guest] * len(ids)), pa.array(ids), pa.array(n), lists],
+        names=["cell", "guest", "id", "n", "embedding"],
     )
 
 
 def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for left, right, same in zip(*batch.columns):
-            (ids, n, a), (other_ids, other_n, b) = _matrix(left.values), _matrix(right.values)
-            close = a.astype(np.float32) @ b.astype(np.float32).T
-            near = close >= threshold
-            i, j = np.nonzero(np.abs(close - threshold) < SLACK)
-            near[i, j] = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
-            if same.as_py():
-                np.fill_diagonal(near, False)
-            i, j = np.nonzero(near)
-            if not len(i):
-                continue
-            links = np.bincount(i, other_n[j], len(ids))
-            if same.as_py():
-                low = lowest_reachable(ids, i, j)
-            else:
-                low = lowest_reachable(np.concatenate([ids, other_ids]), i, j + len(ids))
-                links = np.concatenate([links, np.bincount(j, n[i], len(other_ids))])
-                ids = np.concatenate([ids, other_ids])
-            linked = links > 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[linked]) for x in (ids, links.astype(np.int64), low)], names=["id", "links", "low"]
-            )
-
-
-def _matrix(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            lefts, rights = _parts(left.values), _parts(right.values)
+            for at, part in enumerate(lefts):
+                for to, other in enumerate(rights):
+                    # A block meets itself once: each part with itself and the later ones.
+                    if not same.as_py() or to >= at:
+                        yield from _part_links(part, other, same.as_py() and to == at, threshold)
+
+
+def _part_links(part: tuple, other: tuple, same: bool, threshold: float) -> Iterator[pa.RecordBatch]:
+    (ids, n, a), (other_ids, other_n, b) = part, other
+    close = a.astype(np.float32) @ b.astype(np.float32).T
+    near = close >= threshold
+    i, j = np.nonzero(np.abs(close - threshold) < SLACK)
+    near[i, j] = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
+    if same:
+        np.fill_diagonal(near, False)
+    i, j = np.nonzero(near)
+    if not len(i):
+        return
+    links = np.bincount(i, other_n[j], len(ids))
+    if same:
+        low = lowest_reachable(ids, i, j)
+    else:
+        low = lowest_reachable(np.concatenate([ids, other_ids]), i, j + len(ids))
+        links = np.concatenate([links, np.bincount(j, n[i], len(other_ids))])
+        ids = np.concatenate([ids, other_ids])
+    linked = links > 0
+    yield pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (ids, links.astype(np.int64), low)], names=["id", "links", "low"])
+
+
+def _parts(rows: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, numbers of copies and unit vectors of a block, in parts of bounded size."""
     ids, n = (rows.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-    return ids, n, rows.field(2).flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+    units = _units(rows.field(2).flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1).astype(np.float64))
+    return [tuple(x[start : start + PART_ROWS] for x in (ids, n, units)) for start in range(0, len(ids), PART_ROWS)]
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import checkpoint_root
 from shopflow.sources.tables import read_table
 
-BLOCK_ROWS = 8192
 QUERY_ROWS = 2048
 CELLS = 256
-_FOUND = "query_id long, vec_id long, score long"
+_CELLS = "length int, ids array<long>, low array<long>, width array<long>, cells binary"
 
 
 def usable_vector(vector: Column) -> Column:
@@ -32,86 +32,104 @@ def nearest_by_inner_product(queries: DataFrame, candidates: DataFrame, k: int =
     null, empty or hold a null take no part, and vectors of unlike length are never compared. Repeated candidate rows
     count as separate rows, identical repeated queries as one.
 
-    Candidates are cut into blocks, and the (much smaller) query blocks travel
-    to them. In each block the vectors are quantised to cells; the cells bound
-    every inner product from both sides, and exact vectors are read in the
-    order of their bounds until the kth result is certain.
+    The candidates are quantised once, to a file with one byte for each
+    component. The query blocks, which are much smaller, travel to its blocks,
+    where the cells bound every inner product from both sides. Exact vectors
+    are read only for candidates that can still be among the best: first the
+    ``k`` with the best bounds, then those whose bound reaches the kth score.
     """
+    checkpoint_root(candidates.sparkSession)
     whole = "vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)"
     candidates = candidates.select("vec_id", "vector").where(whole)
-    queries = queries.select("vec_id", "vector").where(whole).distinct()
-    n_blocks = max(1, -(-candidates.count() // BLOCK_ROWS))
-    n_query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    rows = F.collect_list(F.struct("vec_id", "vector"))
-    length = F.size("vector").alias("length")
-    data_blocks = (
-        candidates.withColumn("block", F.monotonically_increasing_id() % n_blocks)
-        .groupBy("block", length).agg(rows.alias("rows"))
+    queries = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).where(
+        whole.replace("vec_id", "query_id").replace("vector", "query")
+    ).distinct()
+    waiting = _bounded(queries, candidates, k).checkpoint()
+    best = Window.partitionBy("query_id").orderBy(F.desc("upper"), "vec_id")
+    waiting = waiting.withColumn("place", F.row_number().over(best))
+    first = _exact_scores(waiting.where(F.col("place") <= k), queries, candidates).checkpoint()
+    reached = first.groupBy("query_id").agg(F.min("score").alias("reached"))
+    rest = waiting.where(F.col("place") > k).join(reached, "query_id").where("upper >= reached")
+    scores = first.unionByName(_exact_scores(rest, queries, candidates))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score"
     )
+
+
+def _bounded(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Candidates that can be among the ``k`` best by their cells: ``query_id``, ``vec_id`` and ``upper``, the highest possible score."""
+    cells = candidates.mapInArrow(_quantise, _CELLS).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    n_blocks = max(1, cells.count())
+    n_query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
     query_blocks = (
-        queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_query_blocks)), length).agg(rows.alias("queries"))
+        queries.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(n_query_blocks)), F.size("query").alias("length"))
+        .agg(F.collect_list(F.struct("query_id", "query")).alias("queries"))
         .select("length", "queries", F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")).alias("block"))
     )
-    found = data_blocks.join(query_blocks, ["block", "length"]).select("queries", "rows").mapInArrow(
-        lambda batches: _search(batches, k), _FOUND
+    bounds = (
+        cells.withColumn("block", F.col("number") % n_blocks).join(query_blocks, ["block", "length"])
+        .select("queries", "ids", "low", "width", "cells")
+        .mapInArrow(lambda batches: _scan(batches, k), "query_id long, vec_id long, lower double, upper double")
     )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score"
+    query = Window.partitionBy("query_id")
+    place = F.row_number().over(query.orderBy(F.desc("lower")))
+    certain = F.max(F.when(F.col("place") == k, F.col("lower"))).over(query)
+    return (
+        bounds.withColumn("place", place).withColumn("certain", certain).where("certain is null or upper >= certain")
+        .groupBy("query_id", "vec_id").agg(F.max("upper").alias("upper"))
     )
 
 
-def block_arrays(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and matrix of one block, a list of (id, vector) structs with vectors of one length."""
-    ids, vectors = rows.field(0), rows.field(1)
-    return ids.to_numpy(zero_copy_only=False), vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+def _exact_scores(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The inner products of ``pairs`` (``query_id``, ``vec_id``) from their exact vectors."""
+    score = F.aggregate(F.zip_with("query", "vector", lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
+    found = pairs.select("query_id", "vec_id").join(candidates, "vec_id").join(queries, "query_id")
+    return found.where(F.size("query") == F.size("vector")).select("query_id", "vec_id", score.alias("score"))
 
 
-def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the vectors of one length in each batch: their ids and cells, and each component's lowest value and cell width."""
+    for batch in batches:
+        lengths = np.diff(batch.column(1).offsets.to_numpy())
+        for length in np.unique(lengths):
+            part = batch.filter(pa.array(lengths == length))
+            vectors = part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
+            low = vectors.min(axis=0)
+            width = (vectors.max(axis=0) - low) // CELLS + 1
+            cells = ((vectors - low) // width).astype(np.uint8)
+            row = [length, part.column(0).to_pylist(), low.tolist(), width.tolist(), cells.tobytes()]
+            types = (pa.int32(), *[pa.list_(pa.int64())] * 3, pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names=["length", "ids", "low", "width", "cells"])
+
+
+def _scan(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for queries, rows in zip(batch.column(0), batch.column(1)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in _search_block(*block_arrays(queries.values), *block_arrays(rows.values), k)],
-                names=["query_id", "vec_id", "score"],
-            )
+        for queries, *block in zip(*batch.columns):
+            query_ids, vectors = (queries.values.field(i) for i in (0, 1))
+            ids, low, width = (x.values.to_numpy() for x in block[:3])
+            cells = np.frombuffer(block[3].as_py(), np.uint8).reshape(len(ids), -1)
+            vectors = vectors.flatten().to_numpy().reshape(len(query_ids), -1)
+            for found in _block_bounds(query_ids.to_numpy(), vectors, ids, low, width, cells, k):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "lower", "upper"])
 
 
-def _search_block(query_ids, queries, ids, vectors, k):
-    low = vectors.min(axis=0)
-    width = (vectors.max(axis=0) - low) // CELLS + 1
-    cells = ((vectors - low) // width).astype(np.uint8)
+def _block_bounds(query_ids, queries, ids, low, width, cells, k):
+    """Per 256 queries, the candidates whose upper bound reaches the kth lower bound of the block."""
     steps = cells.T.astype(np.float64)
-    found = []
+    largest = np.maximum(np.abs(low), np.abs(low + width * float(CELLS)))
     for start in range(0, len(queries), 256):
         part = queries[start : start + 256].astype(np.float64)
         # A component lies between its cell's first value and that plus width - 1.
         first = (part @ low)[:, None] + (part * width) @ steps
-        above = np.maximum(part, 0) @ (width - 1.0)
-        below = np.minimum(part, 0) @ (width - 1.0)
-        for i, bounds in enumerate(first):
-            found.append(_refine(query_ids[start + i], queries[start + i], bounds + above[i], bounds + below[i], ids, vectors, k))
-    return [np.concatenate(x) for x in zip(*found)]
-
-
-def _refine(query_id, query, upper, lower, ids, vectors, k):
-    """Read exact vectors, best bound first, until no unread one can still enter the top ``k``."""
-    other = ids != query_id
-    n = int(other.sum())
-    if n > k:
-        certain = np.partition(lower[other], n - k)[n - k]
-        order = np.flatnonzero(other & (upper >= certain))
-    else:
-        order = np.flatnonzero(other)
-    order = order[np.argsort(-upper[order], kind="stable")]
-    scores = np.empty(0, np.int64)
-    while len(scores) < len(order):
-        nxt = order[len(scores) : len(scores) + 4 * k]
-        if len(scores) >= k and upper[nxt[0]] < np.partition(scores, len(scores) - k)[len(scores) - k]:
-            break
-        scores = np.concatenate([scores, vectors[nxt] @ query])
-    read = order[: len(scores)]
-    best = np.lexsort((ids[read], -scores))[:k]
-    return np.full(len(best), query_id), ids[read][best], scores[best]
+        rounding = np.abs(part) @ largest * 1e-12
+        upper = first + (np.maximum(part, 0) @ (width - 1.0) + rounding)[:, None]
+        lower = first + (np.minimum(part, 0) @ (width - 1.0) - rounding)[:, None]
+        own = query_ids[start : start + 256, None] == ids
+        upper[own] = lower[own] = -np.inf
+        certain = np.partition(lower, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
+        i, j = np.nonzero((upper >= certain) & ~own)
+        yield query_ids[start + i], ids[j], lower[i, j], upper[i, j]
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def test_vector_search_finds_the_exact_best(spark):
 
 
 def test_vector_links_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(vector_dedup, "PART_ROWS", 16)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(6, 5))
     vectors = centres[rng.integers(0, 6, 200)] + rng.normal(scale=0.3, size=(200, 5))
