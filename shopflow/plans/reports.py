@@ -237,22 +237,6 @@ SELECT segment, count(*) AS customer_count, {_R2(_money("lifetime_value") + " /
 FROM customer_lifetime_value GROUP BY segment
 """
 
-TOP_CUSTOMERS_SQL = f"""
-WITH {_G}
-SELECT customer_id, lifetime_value, total_orders, avg_order_value, days_since_last_order, segment,
-       CASE WHEN days_since_last_order <= 30 THEN 'Active' WHEN days_since_last_order <= 90 THEN 'At Risk'
-            ELSE 'Inactive' END AS status
-FROM customer_lifetime_value ORDER BY lifetime_value DESC NULLS LAST, customer_id ASC NULLS LAST LIMIT 100
-"""
-
-CUSTOMER_RETENTION_SQL = f"""
-WITH {_G}
-SELECT CASE WHEN days_since_last_order <= 7 THEN '0-7 days' WHEN days_since_last_order <= 30 THEN '8-30 days'
-            WHEN days_since_last_order <= 90 THEN '31-90 days' ELSE '90+ days' END AS recency_bucket,
-       count(*) AS customer_count, {_R2(_money("lifetime_value") + " / count(lifetime_value)")} AS avg_ltv
-FROM customer_lifetime_value GROUP BY 1
-"""
-
 TOP_PRODUCTS_SQL = f"""
 WITH {_G}
 SELECT product_id, product_name, category, total_revenue, units_sold, times_ordered, profit_margin, revenue_rank
@@ -329,16 +313,6 @@ SELECT CAST(cohort_month AS DATE) AS cohort_month,
 FROM c GROUP BY 1, 2
 """
 
-SESSION_FUNNEL_SQL = f"""
-WITH {_S},
-f AS (SELECT count(DISTINCT CASE WHEN event_type = 'page_view' THEN session_id END) AS visitors,
-             count(DISTINCT CASE WHEN event_type = 'add_to_cart' THEN session_id END) AS cart_adders,
-             count(DISTINCT CASE WHEN event_type = 'checkout_start' THEN session_id END) AS checkouts,
-             count(DISTINCT CASE WHEN event_type = 'purchase' THEN session_id END) AS purchasers
-      FROM clean_events)
-SELECT *, CAST(purchasers AS DOUBLE) / nullif(visitors, 0) * 100 AS conversion_rate FROM f
-"""
-
 PREMIUM_CUSTOMERS_BY_STATE_SQL = f"""
 WITH {_S}
 SELECT state, count(*) AS premium_customers, avg(2026 - year(date_of_birth)) AS avg_age

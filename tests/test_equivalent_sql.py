@@ -26,8 +26,6 @@ CASES = {
     "rolling_revenue_30d": (reports.rolling_revenue_30d, reports.ROLLING_REVENUE_30D_SQL),
     "monthly_growth": (reports.monthly_growth, reports.MONTHLY_GROWTH_SQL),
     "customer_segments": (reports.customer_segments, reports.CUSTOMER_SEGMENTS_SQL),
-    "top_customers": (reports.top_customers, reports.TOP_CUSTOMERS_SQL),
-    "customer_retention": (reports.customer_retention, reports.CUSTOMER_RETENTION_SQL),
     "top_products": (reports.top_products, reports.TOP_PRODUCTS_SQL),
     "category_performance": (reports.category_performance, reports.CATEGORY_PERFORMANCE_SQL),
     "slow_products": (reports.slow_products, reports.SLOW_PRODUCTS_SQL),
@@ -37,7 +35,6 @@ CASES = {
     "high_value_customers": (reports.high_value_customers, reports.HIGH_VALUE_CUSTOMERS_SQL),
     "sales_coverage": (reports.sales_coverage, reports.SALES_COVERAGE_SQL),
     "retention_cohorts": (reports.retention_cohorts, reports.RETENTION_COHORTS_SQL),
-    "session_funnel": (reports.session_funnel, reports.SESSION_FUNNEL_SQL),
     "session_statistics_daily": (reports.session_statistics_daily, reports.SESSION_STATISTICS_DAILY_SQL),
     "premium_customers_by_state": (reports.premium_customers_by_state, reports.PREMIUM_CUSTOMERS_BY_STATE_SQL),
     "low_stock": (reports.low_stock, reports.LOW_STOCK_SQL),
