@@ -42,10 +42,11 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 def tokenise(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts, and decode them again to show that nothing was lost.
 
-    The processes that do this still hold models of the stages before, so they remember fewer words than they could.
+    The processes that do this still hold models of the stages before, so they remember fewer words than they could,
+    and none once a task is done.
     """
     columns = documents.select("doc_id", "source", "lang", "text")
-    encoded = bpe.encode_and_decode(columns, bpe.default_tokenizer(), kept_units=120_000)
+    encoded = bpe.encode_and_decode(columns, bpe.default_tokenizer(), kept_units=120_000, keep=False)
     return encoded.select(
         "doc_id", "source", "lang", "token_ids", F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("lossless")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shopflow.llm.batches import chunks
+from shopflow.llm.batches import CHUNK_BYTES, chunks
 from shopflow.sources.tables import read_table
 
 #: Where byte-level BPE vocabularies of this kind cut a text into words.
@@ -141,6 +141,10 @@ class TextEncoder:
         self.words, self.kept_units = TrieEncoder(vocabulary, kept_units * PAIRS_PER_UNIT), kept_units
         self.special = {text: np.array([i], "<u4").tobytes() for text, i in vocabulary.special.items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered units."""
         self.known: dict[str, bytes] = dict(self.special)
         self.older: dict[str, bytes] = {}
 
@@ -207,12 +211,16 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return documents.mapInArrow(lambda batches: _encode(batches, tokenizer), schema)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], tokenizer: bytes, kept_units: int = KEPT_UNITS) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterator[pa.RecordBatch], tokenizer: bytes, kept_units: int = KEPT_UNITS, keep: bool = True
+) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(tokenizer, kept_units)
     for batch in batches:
-        for part in chunks(batch, "text"):
+        for part in chunks(batch, "text", CHUNK_BYTES * kept_units // KEPT_UNITS):
             ids = pa.array(encoder.encode(part.column("text").to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, IDS])
+    if not keep:
+        encoder.forget()
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, column: str = "decoded") -> DataFrame:
@@ -238,15 +246,18 @@ def _decode(batches: Iterator[pa.RecordBatch], tokenizer: bytes, column: str) ->
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.string())], names=[*part.schema.names, column])
 
 
-def encode_and_decode(documents: DataFrame, tokenizer_file: str, column: str = "decoded", kept_units: int = KEPT_UNITS) -> DataFrame:
+def encode_and_decode(
+    documents: DataFrame, tokenizer_file: str, column: str = "decoded", kept_units: int = KEPT_UNITS, keep: bool = True
+) -> DataFrame:
     """``encode_texts`` and then ``decode_ids``, in one Python process per task instead of two.
 
-    ``kept_units`` trades memory for speed: how many encoded words each process remembers.
+    ``kept_units`` trades memory for speed: how many encoded words each process remembers, and in proportion how
+    much text it encodes at once. Without ``keep`` it forgets them after each task, for other work that follows.
     """
     tokenizer = read_tokenizer(tokenizer_file)
     documents = documents.drop(IDS, column)
     schema = StructType([*documents.schema.fields]).add(IDS, BinaryType()).add(column, StringType())
-    return documents.mapInArrow(lambda batches: _decode(_encode(batches, tokenizer, kept_units), tokenizer, column), schema)
+    return documents.mapInArrow(lambda batches: _decode(_encode(batches, tokenizer, kept_units, keep), tokenizer, column), schema)
 
 
 def default_tokenizer() -> str:

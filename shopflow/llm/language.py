@@ -25,6 +25,8 @@ CALIBRATION = 8
 TOLERANCE = 2.0
 #: Scored words that a task keeps; the store starts anew when it is full.
 KEPT_WORDS = 200_000
+#: Words that are scored at once; each takes about 2 KB for as long as that lasts.
+BLOCK_WORDS = 4096
 UNKNOWN = "und"
 START, END = "\x02", "\x03"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -145,7 +147,8 @@ class WordScorer:
         lengths = np.fromiter(map(len, lists), np.int64, len(lists))
         numbers = np.fromiter(map(self.index.__getitem__, chain.from_iterable(lists)), np.int64, int(lengths.sum()))
         if new := list(islice(self.index, len(self.scores), None)):
-            self.scores = np.concatenate([self.scores, word_scores(new, self.models)])
+            blocks = (new[start : start + BLOCK_WORDS] for start in range(0, len(new), BLOCK_WORDS))
+            self.scores = np.concatenate([self.scores, *(word_scores(words, self.models) for words in blocks)])
         return list_sums(self.scores[numbers], lengths)
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -297,3 +299,23 @@ def test_rows_without_an_id_and_repeated_rows(spark):
     whole = spark.createDataFrame([(1, [1, 2]), (2, [3, 1]), (2, [3, 1]), (3, [None, 9]), (None, [9, 9])], "vec_id long, vector array<long>")
     found = vector_search.nearest_by_inner_product(whole.where("vec_id = 1"), whole).collect()
     assert [(x.vec_id, x.score) for x in found] == [(2, 5), (2, 5)]
+
+
+def test_scoring_many_new_words_takes_little_memory():
+    models = language.CharacterModels([{"\x02a": 2, "\x02ab": 2, "\x02aba": 2}, {"\x02b": 1, "\x02ba": 1, "\x02bab": 1}])
+    words = [f"{i:b}".replace("0", "a").replace("1", "b") for i in range(1, 60_000)]
+    scorer = language.WordScorer(models)
+    tracemalloc.start()
+    sums = scorer.sums([words])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
+    np.testing.assert_allclose(sums[0], language.word_scores(words, models).sum(axis=0))
+
+
+def test_encoder_forgets_words_after_a_task_if_asked():
+    tokenizer = bpe.read_tokenizer(bpe.default_tokenizer())
+    batch = pa.RecordBatch.from_pydict({"text": ["river stone", None]})
+    for keep in (True, False):
+        assert len(list(bpe._encode(iter([batch]), tokenizer, keep=keep))) == 1
+        assert ("river" in bpe._encoder(tokenizer).known) == keep
