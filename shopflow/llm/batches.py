@@ -28,6 +28,23 @@ def lower_words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def split_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Number the distinct words between ASCII white space: all numbers in order, each text's words, the words by number.
+
+    ``texts`` is binary; a null has no words. An empty word may stand among those by number, but no text has it.
+    """
+    lists = pc.ascii_split_whitespace(texts.view(pa.string()))
+    words = lists.flatten().dictionary_encode()
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    numbers = words.indices.to_numpy().astype(np.int64)
+    distinct = words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    if b"" in distinct:  # what stands before leading and after trailing white space
+        blank = numbers == distinct.index(b"")
+        lengths -= list_sums(blank, lengths).astype(np.int64)
+        numbers = numbers[~blank]
+    return numbers, lengths, distinct
+
+
 def numbered(lists: list[list]) -> tuple[np.ndarray, np.ndarray, list]:
     """Number the distinct items of many lists: all numbers in order, the lists' lengths, the items by number."""
     index: defaultdict = defaultdict(count().__next__)

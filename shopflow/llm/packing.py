@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopflow.llm.batches import chunks
+from shopflow.llm.batches import chunks, split_texts
 from shopflow.sources.tables import read_table
 
 #: Tokens in a window.
@@ -24,6 +24,8 @@ WINDOW = 2048
 END_ID = 1
 #: Memory for words whose tokens a task remembers; beyond, it forgets them all and starts again.
 KEPT_BYTES = 200 << 20
+#: Words that the tokenizer gets in one text.
+CALL_WORDS = 500
 #: Partly filled windows that a task holds; beyond, it fills them up with parts of one another.
 OPEN_WINDOWS = 4096
 
@@ -58,18 +60,31 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.kept = 0
 
-    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        """The tokens of each text as little-endian 32-bit integers; none for null."""
-        split = [text.split() if text else [] for text in texts]
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The tokens of each binary text as little-endian 32-bit integers; none for null."""
+        numbers, lengths, words = split_texts(texts)
         if self.kept > KEPT_BYTES:
             self.known.clear()
             self.kept = 0
-        new = list(set().union(*split).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
-        self.known.update((word, np.array(x.ids, _ID).tobytes()) for word, x in zip(new, encoded))
+        new = [word for word in words if word not in self.known]
+        self.known.update(zip(new, self._encode_words(new)))
         self.kept += sum(map(len, new)) * 2 + len(new) * 150  # with what Python needs besides for an entry
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        tokens = pa.array(map(self.known.__getitem__, words), pa.large_binary()).take(pa.array(numbers))
+        _, offsets, data = tokens.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *lengths])].tolist()
+        for start, end in zip(ends, ends[1:]):
+            yield data[start:end].to_pybytes()
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """The tokens of each word. Many words share a call, as one word wouldn't be worth it; a token's offset tells its word."""
+        texts = [b" ".join(words[i : i + CALL_WORDS]).decode("utf-8", "replace") for i in range(0, len(words), CALL_WORDS)]
+        for text, found in zip(texts, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+            starts = np.cumsum([0, *(len(word) + 1 for word in text.split(" "))])
+            offsets = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+            ends = (np.searchsorted(offsets, starts) * _ID.itemsize).tolist()
+            ids = np.array(found.ids, _ID).tobytes()
+            for start, end in zip(ends, ends[1:]):
+                yield ids[start:end]
 
 
 @lru_cache(maxsize=1)
@@ -197,7 +212,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, size: int = WINDOW
         for batch in batches:
             for part in chunks(batch, "text"):
                 rows: list[tuple] = []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
                     ids += end
                     rows.extend(packer.add(Piece(doc_id, 0, ids, len(ids) // _ID.itemsize)))
                 yield _batch(rows)

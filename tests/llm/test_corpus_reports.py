@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -144,3 +145,23 @@ def test_filter_orders_remove_what_running_them_removes(spark, documents, nothin
     found = filter_audit.audit_orders(filter_audit.failure_counts(documents, table)).collect()
     assert {tuple(x[:3]): list(x[3:]) for x in found} == _plain_audit(_rows(), labels)
     assert filter_audit.audit_orders(filter_audit.failure_counts(nothing, table)).count() == 0
+
+
+def test_new_words_share_calls_of_the_tokenizer():
+    class Counting:
+        texts = 0
+
+        def __getattr__(self, name):
+            def call(texts, **options):
+                self.texts += len(texts)
+                return getattr(tokenizer, name)(texts, **options)
+            return call
+
+    tokenizer = Tokenizer.from_file(packing.word_tokenizer())
+    with open(packing.word_tokenizer(), "rb") as file:
+        encoder = packing.WordEncoder(file.read())
+    encoder.tokenizer = counting = Counting()
+    texts = [" ".join(f"{x}é{i},\u0301{x}\u00a0" for i in range(700)) for x in "abc"] + ["\t a  b\x1fc \x0b", " ", "", None]
+    found = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(texts).cast(pa.binary()))]
+    assert found == [tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
+    assert counting.texts < 10
