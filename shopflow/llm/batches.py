@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +43,6 @@ def split_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     return numbers, lengths, distinct
 
 
-def numbered(lists: list[list]) -> tuple[np.ndarray, np.ndarray, list]:
-    """Number the distinct items of many lists: all numbers in order, the lists' lengths, the items by number."""
-    index: defaultdict = defaultdict(count().__next__)
-    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-    numbers = np.fromiter(map(index.__getitem__, chain.from_iterable(lists)), np.int64, int(lengths.sum()))
-    return numbers, lengths, list(index)
-
-
 def list_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sum the consecutive runs of ``values`` that ``lengths`` describes; 0 for an empty run."""
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])

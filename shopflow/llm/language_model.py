@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.batches import chunks, list_sums, lower_words, numbered
+from shopflow.llm.batches import chunks, list_sums, lower_words, split_texts
 from shopflow.session import checkpoint_root
 from shopflow.sources.tables import read_table
 
@@ -39,14 +40,17 @@ def token_hash(token: bytes) -> int:
     return xxhash.xxh64_intdigest(token)
 
 
-def token_place(token: bytes) -> int:
-    """Shared place of a token, ``class * SLOTS + slot``: by its last and first letters, which also places words never seen."""
-    group = 1 + zlib.crc32(token[-2:]) % (CLASSES - 1) if token else 0
-    return group * SLOTS + OWN_SLOTS + zlib.crc32(token[:2]) % (SLOTS - OWN_SLOTS)
+def token_places(tokens: Collection[bytes]) -> np.ndarray:
+    """Shared places of tokens, ``class * SLOTS + slot``: by their last and first letters, which also places words never seen."""
+    lasts = np.fromiter((zlib.crc32(x[-2:]) for x in tokens), np.int64, len(tokens))
+    firsts = np.fromiter((zlib.crc32(x[:2]) for x in tokens), np.int64, len(tokens))
+    groups = np.where(np.fromiter(map(bool, tokens), bool, len(tokens)), 1 + lasts % (CLASSES - 1), 0)
+    return groups * SLOTS + OWN_SLOTS + firsts % (SLOTS - OWN_SLOTS)
 
 
-def _tokens(texts: list[bytes | None]) -> list[list[bytes]]:
-    return [[*lower_words(text), END] for text in texts]
+def token_place(token: bytes) -> int:
+    """Shared place of one token."""
+    return int(token_places([token])[0])
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> pa.RecordBatch:
         columns = (np.fromiter(map(token_hash, counts), np.uint64, len(counts)).view(np.int64),
-                   np.fromiter(map(token_place, counts), np.int32, len(counts)),
+                   token_places(counts).astype(np.int32),
                    np.fromiter(counts.values(), np.int64, len(counts)))
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["token", "place", "n"])
 
@@ -120,11 +124,13 @@ def _found(sorted_hashes: np.ndarray, values: np.ndarray, hashes: np.ndarray, ot
 class _Contexts:
     """Tokens of a batch of texts as arrays: place of each token, and each text's number of tokens."""
 
-    def __init__(self, texts: list[bytes | None], words: Vocabulary):
-        self.numbers, self.lengths, distinct = numbered(_tokens(texts))
+    def __init__(self, texts: pa.Array, words: Vocabulary):
+        numbers, lengths, distinct = split_texts(pc.ascii_lower(texts.view(pa.string())).view(pa.binary()))
+        if END not in distinct:
+            distinct.append(END)
+        self.numbers, self.lengths = np.insert(numbers, np.cumsum(lengths), distinct.index(END)), lengths + 1
         self.hashes = np.fromiter(map(token_hash, distinct), np.uint64, len(distinct))
-        shared = np.fromiter(map(token_place, distinct), np.int64, len(distinct))
-        self.places = _found(words.own, words.places, self.hashes, shared)[self.numbers]
+        self.places = _found(words.own, words.places, self.hashes, token_places(distinct))[self.numbers]
         self.since = np.arange(len(self.numbers)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
 
     def decisions(self, start: int, stop: int, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,18 +164,23 @@ def _chances(weights: np.ndarray, base: np.ndarray, features: np.ndarray, nodes:
 def _learn(batches: Iterator[pa.RecordBatch], before: np.ndarray, words: Vocabulary) -> Iterator[pa.RecordBatch]:
     """Gradient steps over this task's texts; gives the changes of the weights, times how often each feature was seen."""
     weights, seen, base = before.copy(), np.zeros(len(before), np.float32), words.base()
+    place = np.zeros(len(before), np.int64)
     for batch in batches:
         for part in chunks(batch, "text"):
-            texts = _Contexts(part.column(0).to_pylist(), words)
+            texts = _Contexts(part.column(0), words)
             for start in range(0, len(texts.numbers), STEP_TOKENS):
                 features, nodes, chosen = texts.decisions(start, min(start + STEP_TOKENS, len(texts.numbers)), len(weights))
                 gradient = -_chances(weights, base, features, nodes)
                 gradient[np.arange(len(chosen)), chosen] += 1
                 columns = gradient.T.astype(np.float64, order="C")  # bincount sums in double precision
+                order = np.arange(len(chosen))
                 for row in features:
-                    rows, index, n = np.unique(row, return_inverse=True, return_counts=True)
-                    seen[rows] += n
-                    moves = np.array([np.bincount(index, x, len(rows)) for x in columns], np.float32)
+                    place[row] = order
+                    rows = row[place[row] == order]  # each feature once
+                    place[rows] = order[: len(rows)]
+                    index = place[row]
+                    seen[rows] += np.bincount(index)
+                    moves = np.array([np.bincount(index, x) for x in columns], np.float32)
                     moves *= RATE / np.sqrt(1 + seen[rows])
                     weights[rows] += moves.T
     if seen.any():
@@ -268,7 +279,7 @@ def _score(batches, weights, words, head) -> Iterator[pa.RecordBatch]:
     base, log_totals = words.base(), np.log10(np.maximum(words.totals, 1e-9))
     for batch in batches:
         for part in chunks(batch, "text"):
-            texts = _Contexts(part.column(1).to_pylist(), words)
+            texts = _Contexts(part.column(1), words)
             logs = np.empty(len(texts.numbers))
             for start in range(0, len(logs), STEP_TOKENS):
                 stop = min(start + STEP_TOKENS, len(logs))

@@ -12,7 +12,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, language, language_model, mixing, secret_scan, sharding, simhash, url_trust, vector_dedup, vector_search
+from shopflow.llm import (
+    batches, bpe, language, language_model, mixing, secret_scan, sharding, simhash, url_trust, vector_dedup, vector_search,
+)
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, size string"
 
@@ -319,3 +321,10 @@ def test_encoder_forgets_words_after_a_task_if_asked():
     for keep in (True, False):
         assert len(list(bpe._encode(iter([batch]), tokenizer, keep=keep))) == 1
         assert ("river" in bpe._encoder(tokenizer).known) == keep
+
+
+def test_texts_are_split_at_ascii_white_space_only():
+    texts = [b" a\tb  a\x0b", None, b"", b" \n", "c\u00a0d\x1fe a".encode(), b"\xff a"]
+    numbers, lengths, words = batches.split_texts(pa.array(texts, pa.binary()))
+    assert [words[i] for i in numbers] == [word for text in texts if text for word in text.split()]
+    assert lengths.tolist() == [len(text.split()) if text else 0 for text in texts]
